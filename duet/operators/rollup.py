@@ -25,11 +25,15 @@ from duet.operators.pairs import reciprocal_join
 
 
 def first_in_partner_order(c: str, partner: str = "pid") -> Column:
-    """First non-null value of ``c`` ordered by ``partner`` ascending, NULL partner last."""
-    value = F.col(c)
-    ordered = F.min_by(value, F.when(value.isNotNull() & F.col(partner).isNotNull(), F.col(partner)))
-    without_partner = F.first(F.when(F.col(partner).isNull(), value), ignorenulls=True)
-    return F.coalesce(ordered, without_partner).alias(c)
+    """First non-null value of ``c`` ordered by ``partner`` ascending, NULL partner last.
+
+    ``min_by`` skips rows whose ordering value is NULL, so rows where ``c`` is
+    NULL are given a NULL ordering value; rows without a partner come last,
+    through the ``first`` fallback (any of them is acceptable).
+    """
+    return F.expr(
+        f"coalesce(min_by({c}, CASE WHEN {c} IS NOT NULL AND {partner} IS NOT NULL THEN {partner} END), "
+        f"first(CASE WHEN {partner} IS NULL THEN {c} END, true)) AS {c}")
 
 
 def first_non_null(interactions: DataFrame, columns: list[str] | None = None, key: str = "iid",

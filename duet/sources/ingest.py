@@ -71,25 +71,35 @@ def validate_scorecards(raw: DataFrame) -> None:
         raise UnrepairableValuesError(f"unrepairable raw values: {bad}")
 
 
-def _typed_expr(raw_columns: set[str], new_name: str) -> Column:
+_WHOLE = "'^[+-]?[0-9]+$'"
+_SMALL_RANGES = {"smallint": (-32768, 32767), "int": (-2147483648, 2147483647)}
+
+
+def _repaired_sql(c: str) -> str:
+    return f"regexp_replace(regexp_replace({c}, ',', ''), '\\\\.00$', '')"
+
+
+def _typed_sql(raw_columns: set[str], new_name: str) -> str:
+    """The SQL expression typing one column (one string per column keeps plan building cheap)."""
     raw = schema.raw_name_of(new_name)
     if raw not in raw_columns:
         raise KeyError(f"raw column {raw!r} (for {new_name!r}) is missing")
     to_type = schema.typed_type(new_name)
-    c = F.col(raw)
+    fail = f"CAST(raise_error(concat('unrepairable {raw}: ', CAST({raw} AS STRING))) AS {to_type})"
     if raw in TYPED_FORMATTED:
-        fixed = numbers.repaired_integer(c, to_type)
-        expr = F.when(numbers.is_unrepairable(c, to_type),
-                      F.raise_error(F.concat(F.lit(f"unrepairable {raw}: "), c)).cast(to_type)).otherwise(fixed)
-    elif raw in TYPED_FLAGS:
-        expr = numbers.strict_cast(c, "boolean", raw)
-    elif raw in TYPED_CODES:
-        expr = numbers.strict_cast(numbers.nan_to_null(c), to_type, raw)
-    elif to_type == "double":
-        expr = numbers.nan_to_null(c.cast("double"))
-    else:
-        expr = c.cast(to_type)
-    return expr.alias(new_name)
+        fixed = _repaired_sql(raw)
+        return (f"CASE WHEN {raw} IS NULL THEN NULL WHEN {fixed} RLIKE {_WHOLE} AND try_cast({fixed} AS {to_type}) "
+                f"IS NOT NULL THEN try_cast({fixed} AS {to_type}) ELSE {fail} END AS {new_name}")
+    if raw in TYPED_FLAGS:
+        return (f"CASE WHEN {raw} IS NULL THEN NULL WHEN {raw} = 1 THEN true WHEN {raw} = 0 THEN false "
+                f"ELSE {fail} END AS {new_name}")
+    if raw in TYPED_CODES:
+        lo, hi = _SMALL_RANGES[to_type]
+        return (f"CASE WHEN {raw} IS NULL OR isnan({raw}) THEN NULL WHEN {raw} % 1 = 0 AND {raw} BETWEEN {lo} AND "
+                f"{hi} THEN CAST({raw} AS {to_type}) ELSE {fail} END AS {new_name}")
+    if to_type == "double":
+        return f"CASE WHEN isnan(CAST({raw} AS DOUBLE)) THEN NULL ELSE CAST({raw} AS DOUBLE) END AS {new_name}"
+    return f"CAST({raw} AS {to_type}) AS {new_name}"
 
 
 def type_scorecards(raw: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ def type_scorecards(raw: DataFrame) -> DataFrame:
     any output is written.
     """
     raw_columns = set(raw.columns)
-    return raw.select(*[_typed_expr(raw_columns, c) for c in schema.TYPED_COLUMNS])
+    return raw.selectExpr(*[_typed_sql(raw_columns, c) for c in schema.TYPED_COLUMNS])
 
 
 def type_good_scorecards(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
