@@ -21,19 +21,20 @@ PARTNER_SUFFIX = "_partner"
 
 def reciprocal_join(interactions: DataFrame, partner_columns: list[str], left_columns: list[str] | None = None,
                     rater: str = "iid", partner: str = "pid", suffix: str = PARTNER_SUFFIX,
-                    flag: str | None = None) -> DataFrame:
+                    flag: str | None = None, partners: DataFrame | None = None) -> DataFrame:
     """Left outer self-join on swapped keys.
 
     ``left_columns`` (default: all) are kept from R; ``partner_columns`` come
     from S with ``suffix`` appended. ``flag`` names an optional boolean column
-    that is true when a reverse row was found.
+    that is true when a reverse row was found. ``partners`` (default: the same
+    table) supplies the reverse rows, e.g. a narrow store of them.
     """
     left_columns = list(left_columns or interactions.columns)
     for key in (rater, partner):
         if key not in left_columns:
             left_columns.append(key)
     left = interactions.select(*left_columns)
-    right = (interactions
+    right = ((interactions if partners is None else partners)
              .filter(F.col(partner).isNotNull() & F.col(rater).isNotNull())
              .select(F.col(rater).alias("_s_rater"), F.col(partner).alias("_s_partner"),
                      *[F.col(c).alias(c + suffix) for c in partner_columns]))

@@ -45,10 +45,11 @@ def first_non_null(interactions: DataFrame, columns: list[str] | None = None, ke
             .agg(*[first_in_partner_order(c, partner) for c in columns]))
 
 
-def paired_ratings(interactions: DataFrame, key: str = "iid", partner: str = "pid") -> DataFrame:
+def paired_ratings(interactions: DataFrame, key: str = "iid", partner: str = "pid",
+                   partners: DataFrame | None = None) -> DataFrame:
     """The key pair of each scorecard with the reverse scorecard's decision and ratings."""
     return reciprocal_join(interactions, ["decision"] + schema.SCORECARD_COLUMNS,
-                           left_columns=[key, partner], rater=key, partner=partner)
+                           left_columns=[key, partner], rater=key, partner=partner, partners=partners)
 
 
 def received_means_from_pairs(paired: DataFrame, key: str = "iid") -> DataFrame:
@@ -69,3 +70,11 @@ def entity_summary(interactions: DataFrame, key: str = "iid", partner: str = "pi
     received = received_means(interactions, key, partner)
     joined = firsts.join(received, key, "left")
     return joined.select(*[c for c in schema.ENTITY_COLUMNS if c in joined.columns])
+
+
+def entity_summary_from(rows: DataFrame, partner_rows: DataFrame, key: str = "iid", partner: str = "pid") -> DataFrame:
+    """The participant table from a set of raters' scorecards and the reverse scorecards rating them."""
+    firsts = first_non_null(rows, key=key, partner=partner)
+    received = received_means_from_pairs(paired_ratings(rows, key, partner, partners=partner_rows), key)
+    joined = firsts.join(received, key, "left")
+    return joined.select(*[c for c in schema.ENTITY_COLUMNS if c in joined.columns])
