@@ -24,7 +24,8 @@ _INTEGER_RANGES = {
 
 def strip_number_format(text: Column) -> Column:
     """Remove every comma, then one trailing '.00' ('1,310.00' -> '1310')."""
-    return F.regexp_replace(F.regexp_replace(text, ",", ""), r"\.00$", "")
+    no_commas = F.replace(text, F.lit(","), F.lit(""))
+    return F.when(no_commas.endswith(".00"), no_commas.substr(F.lit(1), F.length(no_commas) - 3)).otherwise(no_commas)
 
 
 def parse_whole(text: Column, to_type: str = "bigint") -> Column:

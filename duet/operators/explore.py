@@ -230,74 +230,101 @@ _MOMENT_SCHEMA = T.StructType([
 ])
 
 
-def _moment_batches(columns: list[str], shifts: list[float], segment_col: str | None):
+def _fold_moments(acc: list, xs: np.ndarray) -> None:
+    """Add the pairwise moments of the rows ``xs`` (NaN = missing) to ``acc``."""
+    p = xs.shape[1]
+    m = (~np.isnan(xs)).astype("float64")
+    x0 = np.where(m > 0, xs, 0.0)
+    acc[0] += m.T @ m
+    acc[1] += x0.T @ m
+    acc[2] += (x0 * x0).T @ m
+    acc[3] += x0.T @ x0
+    lows = np.where(m > 0, xs, np.inf)
+    highs = np.where(m > 0, xs, -np.inf)
+    for j in range(p):
+        rows = m[:, j] > 0
+        if rows.any():
+            acc[6][:, j] = np.minimum(acc[6][:, j], lows[rows].min(axis=0))
+            acc[7][:, j] = np.maximum(acc[7][:, j], highs[rows].max(axis=0))
+
+
+def _moment_batches(columns: list[str], shifts: list[float], segment_col: str):
+    """Per task: fold Arrow batches into p x p moment matrices per segment value (vectorized)."""
     p = len(columns)
     shift = np.asarray(shifts, dtype="float64")
 
     def fold(batches):
         acc: dict = {}
         for batch in batches:
-            seg = (batch.column(segment_col).to_pylist() if segment_col else [None] * batch.num_rows)
+            if batch.num_rows == 0:
+                continue
             x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype("float64")
-                                 for c in columns]) if batch.num_rows else np.zeros((0, p))
-            x = x - shift
-            segs = np.asarray(seg, dtype=object)
-            for s in set(seg):
-                if s is None and segment_col:
-                    continue
-                xs = x[segs == s] if segment_col else x
-                m = (~np.isnan(xs)).astype("float64")
-                x0 = np.where(m > 0, xs, 0.0)
+                                 for c in columns]) - shift
+            encoded = batch.column(segment_col).dictionary_encode()
+            codes = encoded.indices.to_numpy(zero_copy_only=False)
+            codes = np.where(np.isnan(codes.astype("float64")), -1, codes).astype("int64")
+            labels = encoded.dictionary.to_pylist()
+            for code in np.unique(codes):
+                s = None if code < 0 else labels[code]
                 if s not in acc:
-                    acc[s] = [np.zeros((p, p)) for _ in range(6)] + [np.full((p, p), np.inf), np.full((p, p), -np.inf)]
-                a = acc[s]
-                a[0] += m.T @ m
-                a[1] += x0.T @ m
-                a[2] += (x0 * x0).T @ m
-                a[3] += x0.T @ x0
-                for j in range(p):
-                    rows = m[:, j] > 0
-                    if rows.any():
-                        sub = np.where(m[rows] > 0, xs[rows], np.nan)
-                        with np.errstate(all="ignore"):
-                            a[6][:, j] = np.fmin(a[6][:, j], np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0))
-                            a[7][:, j] = np.fmax(a[7][:, j], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0))
+                    acc[s] = [np.zeros((p, p)) for _ in range(6)] + [np.full((p, p), np.inf),
+                                                                     np.full((p, p), -np.inf)]
+                _fold_moments(acc[s], x[codes == code])
+        ii, jj = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
         for s, a in acc.items():
-            ii, jj = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
-            n, sa, saa, sab = a[0], a[1], a[2], a[3]
             yield pa.RecordBatch.from_pydict({
                 SEGMENT: [s] * (p * p), "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"),
-                "n": n.ravel(), "sa": sa.ravel(), "sb": sa.T.ravel(), "saa": saa.ravel(), "sbb": saa.T.ravel(),
-                "sab": sab.ravel(), "mina": a[6].ravel(), "maxa": a[7].ravel(),
-                "minb": a[6].T.ravel(), "maxb": a[7].T.ravel()}, schema=pa.schema([
-                    pa.field(SEGMENT, pa.string()), pa.field("i", pa.int32()), pa.field("j", pa.int32()),
-                    *[pa.field(k, pa.float64()) for k in ("n", "sa", "sb", "saa", "sbb", "sab", "mina", "maxa",
-                                                          "minb", "maxb")]]))
+                "n": a[0].ravel(), "sa": a[1].ravel(), "sb": a[1].T.ravel(), "saa": a[2].ravel(),
+                "sbb": a[2].T.ravel(), "sab": a[3].ravel(), "mina": a[6].ravel(), "maxa": a[7].ravel(),
+                "minb": a[6].T.ravel(), "maxb": a[7].T.ravel()}, schema=_ARROW_MOMENTS)
     return fold
 
 
-def correlation_matrix(df: DataFrame, columns: list[str], segment: Column | None = None) -> DataFrame:
-    """Pearson correlation of every ordered pair with pairwise deletion.
+_ARROW_MOMENTS = pa.schema([pa.field(SEGMENT, pa.string()), pa.field("i", pa.int32()), pa.field("j", pa.int32()),
+                            *[pa.field(k, pa.float64()) for k in ("n", "sa", "sb", "saa", "sbb", "sab", "mina",
+                                                                  "maxa", "minb", "maxb")]])
+
 
-    Returns ``(segment, col_a, col_b, n, corr)`` (``segment`` only when given).
-    ``corr`` is NULL when fewer than two rows have both values or either
-    column is constant over those rows.
+def pairwise_moments(df: DataFrame, columns: list[str], segment: Column | None = None) -> tuple[DataFrame, list[float]]:
+    """Summed pairwise moments ``(segment, i, j, n, sa, sb, saa, sbb, sab, mina, maxa, minb, maxb)``.
+
+    Row ``(i, j)`` covers the rows where both column ``i`` and column ``j`` are
+    present; values are shifted by the returned global means. Rows whose
+    segment is NULL form their own group (segment NULL), so moments of any
+    union of segments are plain sums.
     """
     casted = [F.col(c).cast("double").alias(c) for c in columns]
-    seg_cols = [segment.alias(SEGMENT)] if segment is not None else []
+    seg_cols = [segment.alias(SEGMENT)] if segment is not None else [F.lit(None).cast("string").alias(SEGMENT)]
     data = df.select(*seg_cols, *casted)
     means = data.agg(*[F.avg(c).alias(c) for c in columns]).first()
     shifts = [float(means[c]) if means[c] is not None else 0.0 for c in columns]
-    moments = data.mapInArrow(_moment_batches(columns, shifts, SEGMENT if segment is not None else None),
-                              _MOMENT_SCHEMA)
+    moments = data.mapInArrow(_moment_batches(columns, shifts, SEGMENT), _MOMENT_SCHEMA)
     summed = moments.groupBy(SEGMENT, "i", "j").agg(
         *[F.sum(k).alias(k) for k in ("n", "sa", "sb", "saa", "sbb", "sab")],
         F.min("mina").alias("mina"), F.max("maxa").alias("maxa"), F.min("minb").alias("minb"),
         F.max("maxb").alias("maxb"))
-    n = F.col("n")
+    return summed, shifts
+
+
+def _centred(n: Column):
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
     sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    return sxx, syy, sxy
+
+
+def correlation_matrix(df: DataFrame, columns: list[str], segment: Column | None = None) -> DataFrame:
+    """Pearson correlation of every ordered pair with pairwise deletion.
+
+    Returns ``(segment, col_a, col_b, n, corr)`` (``segment`` only when given;
+    rows whose segment is NULL are left out). ``corr`` is NULL when fewer than
+    two rows have both values or either column is constant over those rows.
+    """
+    summed, _ = pairwise_moments(df, columns, segment)
+    if segment is not None:
+        summed = summed.filter(F.col(SEGMENT).isNotNull())
+    n = F.col("n")
+    sxx, syy, sxy = _centred(n)
     valid = (n >= 2) & (F.col("mina") < F.col("maxa")) & (F.col("minb") < F.col("maxb"))
     corr = F.when(valid & (F.col("i") == F.col("j")), F.lit(1.0)).when(
         valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
@@ -308,4 +335,38 @@ def correlation_matrix(df: DataFrame, columns: list[str], segment: Column | None
     return out if segment is not None else out.drop(SEGMENT)
 
 
+def moment_trend_lines(df: DataFrame, y: str, features: list[str], segment: Column | None = None,
+                       segments: list[str] | None = None, all_label: str | None = None) -> DataFrame:
+    """Least-squares line of ``y`` on each feature (pairwise rows), from summed moments.
+
+    With a ``segment``, lines are given for each value in ``segments`` and,
+    when ``all_label`` is set, for all rows (NULL segment included) under that
+    label - the moments are summed, so this costs no second pass.
+    """
+    columns = features + [y]
+    summed, shifts = pairwise_moments(df, columns, segment)
+    yi = len(columns) - 1
+    pairs = summed.filter((F.col("j") == yi) & (F.col("i") != yi))
+    groups = pairs.filter(F.col(SEGMENT).isin(*segments)) if segment is not None and segments else pairs
+    if all_label is not None:
+        total = pairs.groupBy("i", "j").agg(
+            *[F.sum(k).alias(k) for k in ("n", "sa", "sb", "saa", "sbb", "sab")],
+            F.min("mina").alias("mina"), F.max("maxa").alias("maxa"), F.min("minb").alias("minb"),
+            F.max("maxb").alias("maxb")).withColumn(SEGMENT, F.lit(all_label))
+        groups = groups.unionByName(total)
+    n = F.col("n")
+    sxx, syy, sxy = _centred(n)
+    ok = (n >= 2) & (F.col("mina") < F.col("maxa"))
+    slope = F.when(ok, sxy / sxx)
+    shift_x = F.element_at(F.array(*[F.lit(v) for v in shifts]), F.col("i") + 1)
+    mean_x = F.col("sa") / n + shift_x
+    mean_y = F.col("sb") / n + F.lit(shifts[yi])
+    names = F.array(*[F.lit(c) for c in columns])
+    out = groups.select(SEGMENT, F.element_at(names, F.col("i") + 1).alias("feature"), n.cast("bigint").alias("n"),
+                        slope.alias("slope"), F.when(ok, mean_y - slope * mean_x).alias("intercept"),
+                        F.when(ok & (F.col("minb") < F.col("maxb")),
+                               F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))).alias("corr"))
+    return out if segment is not None else out.drop(SEGMENT)
+
+
 SEGMENT_VALUES = [MALE_LABEL, FEMALE_LABEL]

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duet.operators import rollup
+from duet.session import allow_wide_codegen
 from duet.sources import ingest, tables
 
 
 def typed_interactions(spark: SparkSession, data_dir: str, validate: bool = False) -> DataFrame:
     """Typed scorecards (lazy); ``validate`` first refuses unrepairable input."""
+    allow_wide_codegen(spark)
     raw = tables.read_scorecards(spark, data_dir)
     if validate:
         ingest.validate_scorecards(raw)

@@ -166,14 +166,15 @@ def _trend_features(entities: DataFrame, with_flag: bool) -> list[str]:
 
 def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line and correlation of the match rate on each participant feature."""
-    entities = participants(spark, data_dir)
-    return explore.trend_lines(entities, RESPONSE, _trend_features(entities, True))
+    entities = materialize(participants(spark, data_dir))
+    return explore.moment_trend_lines(entities, RESPONSE, _trend_features(entities, True))
 
 
 def segment_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend lines of the match rate for everyone, men and women, in one pass."""
-    entities = participants(spark, data_dir)
-    return explore.segment_trend_lines(entities, RESPONSE, _trend_features(entities, False))
+    entities = materialize(participants(spark, data_dir))
+    return explore.moment_trend_lines(entities, RESPONSE, _trend_features(entities, False),
+                                      boolean_label(F.col("gender")), [MALE_LABEL, FEMALE_LABEL], "All")
 
 
 def trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +187,7 @@ def feature_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by the strength of their linear relation to the match rate."""
     entities = materialize(participants(spark, data_dir))
     feats = _trend_features(entities, True)
-    lines = explore.trend_lines(entities, RESPONSE, feats)
+    lines = explore.moment_trend_lines(entities, RESPONSE, feats)
     missing = profile.column_profile(entities, feats).select("feature", "missing_pct")
     return explore.feature_response_report(lines, missing)
 

@@ -14,6 +14,20 @@ import posixpath
 from pyspark.sql import SparkSession
 
 
+# The participant roll-up and the wide statistics aggregate dozens of columns at
+# once; their partial-aggregation buffers exceed Spark's default limit of 100
+# fields for whole-stage code generation, which would fall back to slower
+# interpreted evaluation.
+WIDE_CODEGEN_FIELDS = 1000
+
+
+def allow_wide_codegen(spark: SparkSession) -> None:
+    """Raise the session's whole-stage codegen field limit if it is below ``WIDE_CODEGEN_FIELDS``."""
+    current = int(spark.conf.get("spark.sql.codegen.maxFields", "100"))
+    if current < WIDE_CODEGEN_FIELDS:
+        spark.conf.set("spark.sql.codegen.maxFields", str(WIDE_CODEGEN_FIELDS))
+
+
 def local_session(app_name: str = "duet", cores: int = 8, shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Build (or reuse) a local session configured like the cluster profile."""
@@ -27,6 +41,7 @@ def local_session(app_name: str = "duet", cores: int = 8, shuffle_partitions: in
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.codegen.maxFields", str(WIDE_CODEGEN_FIELDS))
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

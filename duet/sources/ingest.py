@@ -76,7 +76,10 @@ _SMALL_RANGES = {"smallint": (-32768, 32767), "int": (-2147483648, 2147483647)}
 
 
 def _repaired_sql(c: str) -> str:
-    return f"regexp_replace(regexp_replace({c}, ',', ''), '\\\\.00$', '')"
+    """Every comma removed, then one trailing '.00' - literal string functions, no regex replace."""
+    no_commas = f"replace({c}, ',', '')"
+    return (f"CASE WHEN endswith({no_commas}, '.00') THEN substring({no_commas}, 1, length({no_commas}) - 3) "
+            f"ELSE {no_commas} END")
 
 
 def _typed_sql(raw_columns: set[str], new_name: str) -> str:
