@@ -78,3 +78,38 @@ def label_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LABEL_BOOLEAN_SQL = (f"WITH {rsql.ENTITY_CTES_SQL} SELECT iid, CASE WHEN gender THEN 'Male' "
                      "WHEN NOT gender THEN 'Female' END AS gender_label FROM entities")
+
+
+def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The participant table with display headers ('college_sat_score' -> 'College Sat Score')."""
+    from duet.functions.labels import display_name
+    entities = participants(spark, data_dir)
+    return entities.toDF(*[display_name(c) for c in entities.columns])
+
+
+def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: scorecards, raters, partners, and the shares of yes decisions and mutual matches.
+
+    One hash aggregate keyed by event. Partial aggregation on the map side
+    collapses each task's rows of an event to one row before the shuffle, so a
+    single very large event costs no more than its share of the scan.
+    """
+    from duet.sources import tables
+    raw = tables.read_scorecards(spark, data_dir)
+    return raw.groupBy("wave").agg(
+        F.count(F.lit(1)).alias("scorecards"),
+        F.count_distinct("iid").alias("raters"),
+        F.count_distinct("pid").alias("partners"),
+        F.avg(F.col("decision").cast("double")).alias("yes_share"),
+        F.avg(F.col("match_flag").cast("double")).alias("mutual_share"),
+        F.avg("like_partner").alias("mean_like"),
+    )
+
+
+EVENT_SUMMARY_SQL = ("SELECT wave, count(*) AS scorecards, count(DISTINCT iid) AS raters, "
+                     "count(DISTINCT pid) AS partners, avg(decision) AS yes_share, avg(match_flag) AS mutual_share, "
+                     "avg(like_partner) AS mean_like FROM speed_dates GROUP BY wave")
+
+DISPLAY_NAMES_SQL = (f"WITH {rsql.ENTITY_CTES_SQL} SELECT "
+                     + ", ".join(f'{c} AS "{" ".join(w[:1].upper() + w[1:] for w in c.split("_"))}"'
+                                 for c in schema.ENTITY_COLUMNS) + " FROM entities")
