@@ -68,7 +68,8 @@ def shared_root(spark: SparkSession) -> str:
         return posixpath.dirname(current.rstrip("/"))
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     root = posixpath.join(_strip_scheme_local(warehouse).rstrip("/"), "_duet")
-    sc.setCheckpointDir(posixpath.join(root, "checkpoints"))
+    # Registered as the checkpoint directory itself, so the branch above finds it again.
+    sc.setCheckpointDir(root)
     return root
 
 
@@ -83,7 +84,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if not sc.getCheckpointDir():
         root = shared_root(spark)
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(posixpath.join(root, "checkpoints"))
+            sc.setCheckpointDir(root)
 
 
 def materialize(df):

@@ -74,3 +74,16 @@ def test_formatted_profile_rounds_half_up(spark):
                               "q75 double, max double")
     row = profile.formatted_profile(p).first()
     assert row["missing"] == "1 (6.3%)" and row["mean"] == "0.001" and row["std"] is None
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_histogram_matches_numpy_auto_bins(spark, seed):
+    rng = np.random.default_rng(seed)
+    values = np.round(rng.gamma(2.0, 3.0, size=500 + 200 * seed), 2)
+    df = _xs(spark, [float(v) for v in values])
+    long = profile.to_long(df, ["x"])
+    stats = profile.column_profile(df, ["x"]).select("feature", F.col("count").alias("n"), "min", "max", "q25", "q75")
+    rows = histogram.histogram(long, histogram.bin_layout(stats)).orderBy("bin").collect()
+    counts, edges = np.histogram(values, bins="auto")
+    assert [r["count"] for r in rows] == counts.tolist()
+    assert np.allclose([r["lo"] for r in rows] + [rows[-1]["hi"]], edges)
