@@ -133,14 +133,6 @@ def trend_lines(df: DataFrame, y: str, features: list[str]) -> DataFrame:
     return df.agg(*_line_aggs(y, features)).select(F.inline(F.array(*_line_structs(y, features))))
 
 
-def segment_trend_lines(df: DataFrame, y: str, features: list[str], flag: str = "gender") -> DataFrame:
-    """Trend lines for 'All' and per segment in one pass (a rollup over the flag)."""
-    agg = df.rollup(flag).agg(F.grouping(flag).alias("_g"), *_line_aggs(y, features))
-    seg = F.when(F.col("_g") == 1, F.lit(ALL_LABEL)).otherwise(boolean_label(F.col(flag)))
-    return (agg.withColumn(SEGMENT, seg).filter(F.col(SEGMENT).isNotNull())
-            .select(SEGMENT, F.inline(F.array(*_line_structs(y, features)))))
-
-
 def feature_response_report(lines: DataFrame, missing_pct: DataFrame) -> DataFrame:
     """Features ranked by absolute correlation with the response (NULL last, ties by name)."""
     w = Window.orderBy(F.abs(F.col("corr")).desc_nulls_last(), F.col("feature").asc())

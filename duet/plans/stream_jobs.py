@@ -25,8 +25,22 @@ from duet.streaming import scoring
 from duet.sources.ingest import type_scorecards
 
 
-def _stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+def _fingerprint(*parts: str) -> str:
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
+def _repair_definition(raw_schema) -> str:
+    """The typed projection's SQL text: a change in the repair starts a new stream output."""
+    from duet.sources.ingest import _typed_sql
+    from duet import schema
+    names = {f.name for f in raw_schema.fields}
+    return ";".join(_typed_sql(names, c) for c in schema.TYPED_COLUMNS)
+
+
+def _stream_dirs(spark: SparkSession, job: str, source: str, definition: str = "") -> tuple[str, str]:
+    """Output and checkpoint folders of one stream: keyed by its input and what it computes,
+    so a rerun of the same stream resumes, and a changed model or repair starts afresh."""
+    tag = _fingerprint(source, definition)
     base = shared_path(spark, "streams", job, tag)
     return posixpath.join(base, "out"), posixpath.join(base, "checkpoint")
 
@@ -41,7 +55,7 @@ def stream_typed_interactions(spark: SparkSession, data_dir: str, max_files_per_
     """Stream raw scorecards into the typed interaction table (unrepairable rows quarantined)."""
     raw_schema = tables.read_scorecards(spark, data_dir).schema
     source = scorecard_source(data_dir)
-    out, ckpt = _stream_dirs(spark, "typed_interactions", source)
+    out, ckpt = _stream_dirs(spark, "typed_interactions", source, _repair_definition(raw_schema))
     stream_ingest.start_typed_ingest(spark, source, raw_schema, out, ckpt, max_files_per_trigger).awaitTermination()
     typed_schema = type_scorecards(spark.createDataFrame([], raw_schema)).schema
     return stream_ingest.read_batches(spark, posixpath.join(out, "typed"), typed_schema)
@@ -52,7 +66,7 @@ def stream_entity_summary(spark: SparkSession, data_dir: str, max_files_per_trig
     """Keep the participant roll-up current as scorecards stream in."""
     raw_schema = tables.read_scorecards(spark, data_dir).schema
     source = scorecard_source(data_dir)
-    out, ckpt = _stream_dirs(spark, "entity_summary", source)
+    out, ckpt = _stream_dirs(spark, "entity_summary", source, f"{_repair_definition(raw_schema)}|{buckets}")
     stream_rollup.start_entity_rollup(spark, source, raw_schema, out, ckpt, buckets,
                                       max_files_per_trigger).awaitTermination()
     return stream_rollup.read_summary(spark, out)
@@ -74,7 +88,7 @@ def stream_predict(spark: SparkSession, data_dir: str, max_files_per_trigger: in
         spark.read.parquet(landing).schema
     except Exception:  # first run: publish the rows the stream will read
         rows.repartition(8, KEY).write.mode("errorifexists").parquet(landing)
-    out, ckpt = _stream_dirs(spark, "predict", landing)
+    out, ckpt = _stream_dirs(spark, "predict", landing, model.to_json())
     scoring.start_scoring(spark, model, landing, rows.schema, out, ckpt, KEY,
                           max_files_per_trigger).awaitTermination()
     return spark.read.parquet(out)
