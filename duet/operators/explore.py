@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duet.functions.labels import ALL_LABEL, FEMALE_LABEL, MALE_LABEL, boolean_label, sentence_label
+from duet.session import materialize
 
 SEGMENT = "segment"
 
@@ -151,17 +152,76 @@ def _poisson_one_thresholds(k_max: int = 12) -> list[float]:
     return out
 
 
-def poisson_weight(u: Column) -> Column:
-    """Poisson(1) draw from a uniform ``u`` by the inverse CDF."""
-    expr = F.lit(len(_poisson_one_thresholds()))
-    for k, t in reversed(list(enumerate(_poisson_one_thresholds()))):
-        expr = F.when(u < t, F.lit(k)).otherwise(expr)
-    return expr
+_GOLDEN = 0x9E3779B97F4A7C15
+_MIX_1 = 0xBF58476D1CE4E5B9
+_MIX_2 = 0x94D049BB133111EB
 
 
-def uniform_hash(*cols: Column) -> Column:
-    """A deterministic uniform [0, 1) value from the hash of ``cols``."""
-    return F.xxhash64(*cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / float(2 ** 63)
+def bootstrap_weights(keys: np.ndarray, replicates: int, seed: int) -> np.ndarray:
+    """Poisson(1) weights, shape ``(len(keys), replicates)``, a pure function of (seed, replicate, key).
+
+    A SplitMix64 hash of the three gives a uniform draw per cell, turned into
+    a Poisson(1) count by the inverse CDF. Recomputing a lost partition gives
+    the same weights.
+    """
+    with np.errstate(over="ignore"):
+        k = keys.astype(np.int64).view(np.uint64)[:, None]
+        r = np.arange(replicates, dtype=np.uint64)[None, :]
+        z = k * np.uint64(_GOLDEN) + r * np.uint64(_MIX_1) + np.uint64(seed) * np.uint64(_MIX_2)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(_MIX_1)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(_MIX_2)
+        z = z ^ (z >> np.uint64(31))
+    u = (z >> np.uint64(11)).astype(np.float64) * (1.0 / float(1 << 53))
+    return np.searchsorted(np.asarray(_poisson_one_thresholds()), u, side="right").astype(np.float64)
+
+
+_BOOT_STATS = ("w", "sx", "sy", "sxx", "sxy")
+_ARROW_BOOT = pa.schema([pa.field("r", pa.int32()), pa.field("j", pa.int32()),
+                         *[pa.field(k, pa.float64()) for k in _BOOT_STATS]])
+_BOOT_SCHEMA = T.StructType([T.StructField("r", T.IntegerType()), T.StructField("j", T.IntegerType()),
+                             *[T.StructField(k, T.DoubleType()) for k in _BOOT_STATS]])
+
+
+def _bootstrap_batches(key: str, y: str, features: list[str], shifts: list[float], y_shift: float,
+                       replicates: int, seed: int, chunk: int = 2048):
+    """Per task: weighted line moments of every feature for every replicate (replicates x features rows).
+
+    Replicate number ``replicates`` is the unweighted full data.
+    """
+    p = len(features)
+    shift = np.asarray(shifts, dtype="float64")
+
+    def fold(batches):
+        acc = np.zeros((len(_BOOT_STATS), replicates + 1, p))
+        seen = False
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            seen = True
+            keys = batch.column(key).to_numpy(zero_copy_only=False)
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype("float64")
+                                 for c in features]) - shift
+            yv = batch.column(y).to_numpy(zero_copy_only=False).astype("float64") - y_shift
+            m = (~np.isnan(x) & ~np.isnan(yv)[:, None]).astype("float64")
+            x0 = np.where(m > 0, x, 0.0)
+            y0 = np.where(np.isnan(yv), 0.0, yv)[:, None]
+            for lo in range(0, batch.num_rows, chunk):
+                hi = lo + chunk
+                wt = bootstrap_weights(keys[lo:hi], replicates, seed)
+                # the last column weighs every row once: the full-data line
+                wt = np.hstack([wt, np.ones((wt.shape[0], 1))]).T
+                mc, xc, yc = m[lo:hi], x0[lo:hi], y0[lo:hi]
+                acc[0] += wt @ mc
+                acc[1] += wt @ xc
+                acc[2] += wt @ (mc * yc)
+                acc[3] += wt @ (xc * xc)
+                acc[4] += wt @ (xc * yc)
+        if seen:
+            rr, jj = np.meshgrid(np.arange(replicates + 1), np.arange(p), indexing="ij")
+            yield pa.RecordBatch.from_pydict({"r": rr.ravel().astype("int32"), "j": jj.ravel().astype("int32"),
+                                              **{k: acc[i].ravel() for i, k in enumerate(_BOOT_STATS)}},
+                                             schema=_ARROW_BOOT)
+    return fold
 
 
 def trend_band(df: DataFrame, y: str, features: list[str], key: str = "iid", replicates: int = 1000,
@@ -169,49 +229,68 @@ def trend_band(df: DataFrame, y: str, features: list[str], key: str = "iid", rep
     """Bootstrap confidence band of each trend line at ``points`` grid points.
 
     Poisson bootstrap: replicate ``r`` weights row ``i`` by a Poisson(1) draw
-    derived from ``hash(seed, r, key)``, which is the standard distributed
-    stand-in for resampling with replacement and needs no shuffle of rows.
-    The weighted line moments of all features for every replicate come from one
-    aggregate grouped by replicate; the band is the two-sided percentile of
-    the replicate lines at each grid point. Cost grows with rows x replicates.
+    derived from ``(seed, r, key)`` (``bootstrap_weights``), the standard
+    distributed stand-in for resampling with replacement. Rows are never
+    replicated: each task folds its Arrow batches into weighted line moments
+    (replicates x features, by matrix products) and Spark sums them per
+    replicate and feature, so the shuffle carries replicates x features rows
+    per task whatever the row count. The band is the two-sided percentile of
+    the replicate lines at each grid point; each row also carries the full-data
+    line (``fit``) and the number of replicates with a defined line.
     """
     yv = F.col(y).cast("double")
-    reps = df.select(key, yv.alias("_y"), *[F.col(x).cast("double").alias(x) for x in features]) \
-        .withColumn("_r", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    reps = reps.withColumn("_w", poisson_weight(uniform_hash(F.lit(seed), F.col("_r"), F.col(key))).cast("double"))
-    aggs = []
-    for x in features:
-        m = F.when(F.col(x).isNotNull() & F.col("_y").isNotNull(), F.col("_w")).otherwise(F.lit(0.0))
-        aggs += [F.sum(m).alias(f"w__{x}"), F.sum(m * F.col(x)).alias(f"sx__{x}"),
-                 F.sum(m * F.col("_y")).alias(f"sy__{x}"), F.sum(m * F.col(x) * F.col(x)).alias(f"sxx__{x}"),
-                 F.sum(m * F.col(x) * F.col("_y")).alias(f"sxy__{x}")]
-    per_rep = reps.groupBy("_r").agg(*aggs)
-    structs = []
-    for x in features:
-        w, sx, sy, sxx, sxy = (F.col(f"{k}__{x}") for k in ("w", "sx", "sy", "sxx", "sxy"))
-        vxx = sxx - sx * sx / w
-        slope = F.when((w > 0) & (vxx > 1e-12 * F.abs(sxx)), (sxy - sx * sy / w) / vxx)
-        structs.append(F.struct(F.lit(x).alias("feature"), slope.alias("b"), (sy / w - slope * sx / w).alias("a")))
-    lines = per_rep.select("_r", F.inline(F.array(*structs))).filter(F.col("b").isNotNull())
-    base = trend_lines(df, y, features).filter(F.col("slope").isNotNull())
-    ranges = df.agg(*[x for f in features for x in (
-        F.min(F.when(yv.isNotNull(), F.col(f).cast("double"))).alias(f"lo__{f}"),
-        F.max(F.when(yv.isNotNull(), F.col(f).cast("double"))).alias(f"hi__{f}"))]) \
-        .select(F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"lo__{f}").alias("lo"),
-                                            F.col(f"hi__{f}").alias("hi")) for f in features])))
-    grid = (base.join(ranges, "feature")
-            .select("feature", "slope", "intercept", "lo", "hi",
-                    F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_p"))
-            .withColumn("x", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("_p") / float(points - 1)))
+    data = df.select(F.col(key).cast("bigint").alias(key), yv.alias(y),
+                     *[F.col(x).cast("double").alias(x) for x in features])
+    stats = data.filter(F.col(y).isNotNull()).agg(F.avg(y).alias("_my"), *[x for f in features for x in (
+        F.avg(f).alias(f"m__{f}"), F.min(f).alias(f"lo__{f}"), F.max(f).alias(f"hi__{f}"))]).first()
+    y_shift = float(stats["_my"] or 0.0)
+    shifts = [float(stats[f"m__{f}"] or 0.0) for f in features]
+    moments = data.mapInArrow(_bootstrap_batches(key, y, features, shifts, y_shift, replicates, seed),
+                              _BOOT_SCHEMA)
+    per_rep = moments.groupBy("r", "j").agg(*[F.sum(k).alias(k) for k in _BOOT_STATS])
+    w, sx, sy, sxx, sxy = (F.col(k) for k in _BOOT_STATS)
+    vxx = sxx - sx * sx / w
+    slope = F.when((w > 0) & (vxx > 1e-12 * F.abs(sxx)), (sxy - sx * sy / w) / vxx)
+    shift_x = F.element_at(F.array(*[F.lit(v) for v in shifts]), F.col("j") + 1)
+    intercept = (sy / w + F.lit(y_shift)) - slope * (sx / w + shift_x)
+    names = F.array(*[F.lit(f) for f in features])
+    # replicates x features rows whatever the data size; written once, read for the band and the fit
+    all_lines = materialize(per_rep.select("r", F.element_at(names, F.col("j") + 1).alias("feature"),
+                                           slope.alias("b"), intercept.alias("a"))
+                            .filter(F.col("b").isNotNull()))
+    lines = all_lines.filter(F.col("r") < replicates)
+    base = all_lines.filter(F.col("r") == replicates).select("feature", F.col("b").alias("slope"),
+                                                             F.col("a").alias("intercept"))
+    spark = df.sparkSession
+    ranges = spark.createDataFrame(
+        [(f, stats[f"lo__{f}"], stats[f"hi__{f}"]) for f in features if stats[f"lo__{f}"] is not None],
+        "feature string, lo double, hi double")
+    # features-sized side tables; each feature's group holds its replicate lines (bounded by ``replicates``)
+    setup = base.join(F.broadcast(ranges), "feature")
     tail = (1.0 - level) / 2.0
-    band = (grid.join(lines, "feature")
-            .groupBy("feature", "_p")
-            .agg(F.percentile(F.col("a") + F.col("b") * F.col("x"), F.array(F.lit(tail), F.lit(1 - tail))).alias("_q"),
-                 F.count(F.lit(1)).alias("replicates")))
-    return (grid.join(band, ["feature", "_p"])
-            .select("feature", (F.col("_p") + 1).cast("int").alias("point"), "x",
-                    (F.col("intercept") + F.col("slope") * F.col("x")).alias("fit"),
-                    F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"), "replicates"))
+    return (lines.join(F.broadcast(setup), "feature")
+            .select("feature", "a", "b", "slope", "intercept", "lo", "hi")
+            .groupBy("feature")
+            .applyInPandas(_band_points(points, tail), _BAND_SCHEMA))
+
+
+_BAND_SCHEMA = ("feature string, point int, x double, fit double, lower double, upper double, "
+                "replicates bigint")
+
+
+def _band_points(points: int, tail: float):
+    """Per feature: the grid, the full-data line and the percentile band of the replicate lines."""
+    import pandas as pd
+
+    def band(pdf):
+        first = pdf.iloc[0]
+        x = first["lo"] + (first["hi"] - first["lo"]) * np.arange(points) / float(points - 1)
+        values = pdf["a"].to_numpy()[:, None] + pdf["b"].to_numpy()[:, None] * x[None, :]
+        lower, upper = np.percentile(values, [100.0 * tail, 100.0 * (1.0 - tail)], axis=0)
+        return pd.DataFrame({"feature": first["feature"], "point": np.arange(1, points + 1, dtype="int32"),
+                             "x": x, "fit": first["intercept"] + first["slope"] * x, "lower": lower,
+                             "upper": upper, "replicates": np.int64(len(pdf))})
+    return band
 
 
 # --- correlation matrices ----------------------------------------------------------------------

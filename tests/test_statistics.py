@@ -87,3 +87,48 @@ def test_histogram_matches_numpy_auto_bins(spark, seed):
     counts, edges = np.histogram(values, bins="auto")
     assert [r["count"] for r in rows] == counts.tolist()
     assert np.allclose([r["lo"] for r in rows] + [rows[-1]["hi"]], edges)
+
+
+def test_trend_band_matches_a_numpy_bootstrap(spark):
+    from duet.operators import explore
+    rng = np.random.default_rng(11)
+    n, reps, points = 120, 40, 5
+    keys = np.arange(1000, 1000 + n)
+    x = rng.normal(5, 2, n)
+    z = rng.normal(0, 1, n)
+    y = 0.3 * x - 0.1 * z + rng.normal(0, 0.5, n)
+    x[::13] = np.nan   # missing feature values
+    y[::17] = np.nan   # missing responses
+    rows = [(int(k), None if np.isnan(a) else float(a), float(b), None if np.isnan(c) else float(c))
+            for k, a, b, c in zip(keys, x, z, y)]
+    df = spark.createDataFrame(rows, "iid bigint, x double, z double, y double").repartition(3)
+    got = {(r["feature"], r["point"]): r for r in
+           explore.trend_band(df, "y", ["x", "z"], replicates=reps, points=points, seed=3).collect()}
+    w = explore.bootstrap_weights(keys, reps, 3)
+    for name, v in (("x", x), ("z", z)):
+        ok = ~np.isnan(v) & ~np.isnan(y)
+        lo, hi = v[ok].min(), v[ok].max()
+        grid = lo + (hi - lo) * np.arange(points) / (points - 1)
+        lines = []
+        for r in range(reps):
+            wr = w[ok, r]
+            mx, my = np.average(v[ok], weights=wr), np.average(y[ok], weights=wr)
+            b = np.sum(wr * (v[ok] - mx) * (y[ok] - my)) / np.sum(wr * (v[ok] - mx) ** 2)
+            lines.append((my - b * mx, b))
+        vals = np.array([[a + b * g for g in grid] for a, b in lines])
+        b0 = np.polyfit(v[ok], y[ok], 1)
+        for i in range(points):
+            row = got[(name, i + 1)]
+            assert row["replicates"] == reps
+            assert abs(row["x"] - grid[i]) < 1e-9
+            assert abs(row["fit"] - (b0[1] + b0[0] * grid[i])) < 1e-9
+            assert abs(row["lower"] - np.percentile(vals[:, i], 2.5)) < 1e-9
+            assert abs(row["upper"] - np.percentile(vals[:, i], 97.5)) < 1e-9
+
+
+def test_bootstrap_weights_are_poisson_one():
+    from duet.operators import explore
+    w = explore.bootstrap_weights(np.arange(20000), 50, 1)
+    assert w.shape == (20000, 50) and w.min() == 0
+    assert abs(w.mean() - 1.0) < 0.01 and abs(w.var() - 1.0) < 0.02
+    assert np.array_equal(w, explore.bootstrap_weights(np.arange(20000), 50, 1))
