@@ -6,10 +6,11 @@ unpivoted to ``(feature, value)`` inside the scan stage and grouped by
 aggregate keyed first by ``(feature, value)``, so repeated values collapse on
 the map side and no per-column ``Expand`` copies of the table are made.
 
-Exact quartiles use ``percentile`` (linear interpolation), whose buffer holds
-the distinct values of a column. For very large continuous columns use
-``approximate=True``: ``percentile_approx`` and ``approx_count_distinct`` keep
-fixed-size sketches instead.
+Exact quartiles come from ``exact_quantiles`` (a distributed sort of the
+distinct values with their counts, joined to the ranks the interpolation
+needs), so no task holds a column's values. ``approximate=True`` uses
+``percentile_approx`` and ``approx_count_distinct`` sketches instead, which
+saves the sort.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duet.operators.quantiles import exact_quantiles
+
 QUANTILES = (0.25, 0.5, 0.75)
 PROFILE_COLUMNS = ["feature", "data_type", "missing", "missing_pct", "distinct", "distinct_pct", "mean", "std",
                    "min", "q25", "q50", "q75", "max"]
@@ -48,11 +51,11 @@ def column_profile(df: DataFrame, columns: list[str] | None = None, approximate:
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     long = to_long(df, columns)
     value = F.col("value")
+    sketches = []
     if approximate:
-        quartiles = F.percentile_approx(value, list(QUANTILES), accuracy)
+        sketches = [F.percentile_approx(value, list(QUANTILES), accuracy).alias("_q")]
         distinct = F.approx_count_distinct(value, rsd)
     else:
-        quartiles = F.percentile(value, F.array(*[F.lit(q) for q in QUANTILES]))
         distinct = F.count_distinct(value)
     stats = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -61,9 +64,12 @@ def column_profile(df: DataFrame, columns: list[str] | None = None, approximate:
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).alias("min"),
-        quartiles.alias("_q"),
         F.max(value).alias("max"),
+        *sketches,
     )
+    if not approximate:
+        # both sides hold one row per column
+        stats = stats.join(exact_quantiles(long, ["feature"], "value", list(QUANTILES), "_q"), "feature", "left")
     type_of = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(types[c]))])
     rows = F.col("_rows")
     return stats.select(
