@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duet import schema
+from duet.operators.quantiles import exact_quantiles
 
 MAX_CATEGORIES = 10_000
 
@@ -94,11 +95,29 @@ def category_label(v) -> str:
     return str(v).lower() if isinstance(v, bool) else str(v)
 
 
+def column_medians(df: DataFrame, columns: list[str], groups: list[str] | None = None) -> dict:
+    """Exact median of each column over its non-null values (per group when ``groups`` is given).
+
+    Keys are column names, or ``(group values..., column)`` tuples with groups.
+    The medians come from ``exact_quantiles``, so no task holds a column's values.
+    """
+    if not columns:
+        return {}
+    groups = groups or []
+    long = df.select(*groups, *[F.col(c).cast("double").alias(c) for c in columns]) \
+        .unpivot(groups, columns, "feature", "value")
+    out = {}
+    for r in exact_quantiles(long, [*groups, "feature"], "value", [0.5], "_m").collect():
+        key = tuple(r[g] for g in groups) + (r["feature"],) if groups else r["feature"]
+        out[key] = float(r["_m"][0])
+    return out
+
+
 def fit_preparation(df: DataFrame, numeric: list[str], binary: list[str], categorical: list[str],
                     scale_numeric: bool = True) -> Preparation:
     """Fit imputation, scaling and encoding on ``df`` (two aggregates, feature-sized results)."""
+    medians = column_medians(df, numeric)
     first = df.agg(
-        *[F.median(F.col(c).cast("double")).alias(f"med__{c}") for c in numeric],
         *[F.count(c).alias(f"n__{c}") for c in numeric],
         *[F.avg(F.col(c).cast("double")).alias(f"avg__{c}") for c in numeric],
         *[F.var_pop(F.col(c).cast("double")).alias(f"var__{c}") for c in numeric],
@@ -112,7 +131,7 @@ def fit_preparation(df: DataFrame, numeric: list[str], binary: list[str], catego
         n = first[f"n__{c}"]
         if not n:
             continue
-        med = float(first[f"med__{c}"])
+        med = medians[c]
         # Mean and population variance after filling the k missing values with the median.
         k = rows - n
         mu1, var1 = float(first[f"avg__{c}"]), float(first[f"var__{c}"] or 0.0)

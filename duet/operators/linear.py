@@ -33,7 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duet import schema
-from duet.operators.features import PreparedFeature, Preparation, category_label, prepared_expression
+from duet.operators.features import (PreparedFeature, Preparation, category_label, column_medians,
+                                    prepared_expression)
 from duet.operators.validation import FoldScheme, fold_of, r2_score
 
 RCOND = 1e-10
@@ -149,14 +150,18 @@ class SplitFills:
 def _fill_stats(replicated: DataFrame, design: Design, impute: bool) -> dict[int, SplitFills]:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count(c).alias(f"n__{c}") for c in design.numeric]
+    medians = {}
     if impute:
-        aggs += [F.median(F.col(c).cast("double")).alias(f"f__{c}") for c in design.numeric]
         aggs += [F.mode(F.col(c), True).alias(f"f__{c}") for c in design.binary + design.categorical]
+        medians = column_medians(replicated.filter("_train"), design.numeric, ["_split"])
     out = {}
     for r in replicated.filter("_train").groupBy("_split").agg(*aggs).collect():
         fills = {}
         if impute:
             for c in design.raw_features:
+                if c in design.numeric:
+                    fills[c] = medians.get((r["_split"], c))
+                    continue
                 v = r[f"f__{c}"]
                 fills[c] = v if v is None or isinstance(v, (bool, str)) else float(v)
         out[r["_split"]] = SplitFills(r["_rows"], {c: r[f"n__{c}"] for c in design.numeric}, fills)
