@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duet import schema
-from duet.operators.quantiles import exact_quantiles
+from duet.operators.quantiles import quantiles_by_group
 
 MAX_CATEGORIES = 10_000
 
@@ -99,7 +99,7 @@ def column_medians(df: DataFrame, columns: list[str], groups: list[str] | None =
     """Exact median of each column over its non-null values (per group when ``groups`` is given).
 
     Keys are column names, or ``(group values..., column)`` tuples with groups.
-    The medians come from ``exact_quantiles``, so no task holds a column's values.
+    The medians come from ``quantiles_by_group``, so no task holds an unbounded number of values.
     """
     if not columns:
         return {}
@@ -107,7 +107,7 @@ def column_medians(df: DataFrame, columns: list[str], groups: list[str] | None =
     long = df.select(*groups, *[F.col(c).cast("double").alias(c) for c in columns]) \
         .unpivot(groups, columns, "feature", "value")
     out = {}
-    for r in exact_quantiles(long, [*groups, "feature"], "value", [0.5], "_m").collect():
+    for r in quantiles_by_group(long, [*groups, "feature"], "value", [0.5], "_m").collect():
         key = tuple(r[g] for g in groups) + (r["feature"],) if groups else r["feature"]
         out[key] = float(r["_m"][0])
     return out

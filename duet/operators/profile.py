@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from duet.operators.quantiles import exact_quantiles
+from duet.operators.quantiles import quantiles_by_group
 
 QUANTILES = (0.25, 0.5, 0.75)
 PROFILE_COLUMNS = ["feature", "data_type", "missing", "missing_pct", "distinct", "distinct_pct", "mean", "std",
@@ -69,7 +69,7 @@ def column_profile(df: DataFrame, columns: list[str] | None = None, approximate:
     )
     if not approximate:
         # both sides hold one row per column
-        stats = stats.join(exact_quantiles(long, ["feature"], "value", list(QUANTILES), "_q"), "feature", "left")
+        stats = stats.join(quantiles_by_group(long, ["feature"], "value", list(QUANTILES), "_q"), "feature", "left")
     type_of = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(types[c]))])
     rows = F.col("_rows")
     return stats.select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from duet import schema
 from duet.functions.labels import FEMALE_LABEL, MALE_LABEL, boolean_label
 from duet.operators import explore, histogram, profile
-from duet.operators.quantiles import exact_quantiles
+from duet.operators.quantiles import quantiles_by_group
 from duet.plans import reference_sql as rsql
 from duet.plans.common import participants, typed_interactions
 from duet.session import materialize
@@ -83,7 +83,7 @@ def _layout(long: DataFrame) -> DataFrame:
     stats = long.groupBy("feature").agg(
         F.count("value").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"))
     # both sides hold one row per feature
-    stats = stats.join(exact_quantiles(long, ["feature"], "value", [0.25, 0.75], "_q"), "feature", "left")
+    stats = stats.join(quantiles_by_group(long, ["feature"], "value", [0.25, 0.75], "_q"), "feature", "left")
     return histogram.bin_layout(stats.select("feature", "n", "min", "max", F.col("_q")[0].alias("q25"),
                                              F.col("_q")[1].alias("q75")))
 
