@@ -5,8 +5,8 @@ one list value. Row groups and pages have a fixed size and carry indexes, the to
 column is dictionary or delta encoded, and the columns ``doc_id``, ``n_tokens`` and
 ``offset`` answer length and position queries without touching any token.
 
-A text is encoded word by word: white space always ends a token here, so each
-distinct word of a batch goes through the tokenizer once. Null texts are empty and
+A text is encoded piece by piece: white space and punctuation always end a token here,
+so a Python worker sends each distinct word through the tokenizer only once. Null texts are empty and
 still get the end id. Repeated ids are kept, ordered by their text. Extra columns
 are ignored.
 """
@@ -19,58 +19,143 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from duet.llm.text import slices
+from duet.llm.text import LOWER, WHITESPACE, Texts, slices
 from duet.session import shared_path
 
 END_ID = 2
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 VOCABULARY_FILE = "word_bpe_49k.json"
+CACHED_WORDS = 2_000_000
+"""Distinct words that a Python worker remembers (about 40 bytes each) before it starts afresh."""
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    from tokenizers import Tokenizer
-    return Tokenizer.from_str(definition)
+# Between neighbouring characters of these kinds the tokenizer always starts a new piece:
+# letters a-z, digits, punctuation, apostrophes. Characters beyond ASCII are never cut off.
+_KIND = np.full(256, 4, np.uint8)
+_KIND[:128] = 2
+_KIND[ord("'")] = 3
+_KIND[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = 0
+_KIND[ord("0"):ord("9") + 1] = 1
+_PARTS = np.zeros(25, bool)
+for _before, _after in ((0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (1, 2), (1, 3), (2, 0), (2, 1), (3, 1)):
+    _PARTS[5 * _before + _after] = True
 
+# Byte-level vocabularies write each byte as a printable character: itself, or one from U+0100 on for the others.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
-def encode_texts(texts: pa.Array, tokenizer, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts end to end, and the bounds of each text in them.
 
-    Equal to encoding each text by itself, for tokenizers whose tokens never span
-    white space and that drop it.
+class WordEncoder:
+    """Encodes texts piece by piece and remembers the ids of the pieces it has seen.
+
+    Made for tokenizers that ignore case and white space, and that separate letters,
+    digits and punctuation before they merge; the result equals encoding whole texts.
     """
-    words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-    flat = pc.list_flatten(words)
-    counts = pc.list_value_length(words).to_numpy().astype(np.int64)
-    coded = flat.dictionary_encode()
-    if isinstance(coded, pa.ChunkedArray):
-        coded = coded.combine_chunks()
-    distinct = coded.dictionary.to_pylist()
-    encoded = [e.ids for e in tokenizer.encode_batch(distinct, add_special_tokens=False)]
-    lengths = np.array([len(x) for x in encoded] + ([1] if end_id is not None else []), np.int64)
-    pool = np.fromiter((i for x in encoded for i in x), np.uint32, int(lengths[:len(encoded)].sum()))
-    if end_id is not None:
-        pool = np.append(pool, np.uint32(end_id))
-    first = np.concatenate([[0], np.cumsum(lengths)])[:-1]
-
-    used = coded.indices.to_numpy().astype(np.int64)
-    if end_id is not None:  # one more word, the end, after each text
-        used = np.insert(used, np.cumsum(counts), len(encoded))
-        counts = counts + 1
-    sizes = lengths[used]
-    ends = np.cumsum(sizes)
-    ids = pool[np.repeat(first[used] - (ends - sizes), sizes) + np.arange(int(ends[-1]) if len(ends) else 0)]
-    return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+
+    def __init__(self, definition: str, most_words: int = CACHED_WORDS):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+        from tokenizers import Tokenizer
+        self.tokenizer, self.most_words = Tokenizer.from_str(definition), most_words
+        self.model = self.tokenizer.model
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.first, self.lengths, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        data, size = texts.data, int(texts.bounds[-1])
+        starts, ends, first = texts.words()
+        kinds = _KIND[data[:size]]
+        cut = np.zeros(size + 1, bool)
+        cut[1:size] = _PARTS[kinds[:-1] * np.uint8(5) + kinds[1:]]
+        cut[texts.bounds] = False
+        lowered = LOWER[data]
+        # Special tokens look like <|name|>: words with such a mark are encoded as they are.
+        marks = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+        for word in np.unique(np.searchsorted(starts, marks, side="right") - 1):
+            cut[starts[word]:ends[word]] = False
+            lowered[starts[word]:ends[word]] = data[starts[word]:ends[word]]
+        blank = WHITESPACE[data[:size]]
+        cut[:size] &= ~blank
+        cut[1:] &= ~blank
+        texts.data = lowered
+        begin, end = cut.copy(), cut
+        begin[starts], end[ends] = True, True
+        starts = np.flatnonzero(begin)
+        return starts, np.flatnonzero(end), np.searchsorted(starts, texts.bounds)
+
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of single pieces. A run of Latin letters goes straight to the merge rules, which is several times faster."""
+        ids, other = [], []
+        for word in words:
+            letters = normalize("NFC", word).lower()
+            if letters.isalpha() and max(letters) < "\u0250":
+                ids.append([t.id for t in self.model.tokenize(letters.encode().decode("latin-1").translate(_BYTE_LETTERS))])
+            else:
+                other.append(len(ids))
+                ids.append([])
+        for i in range(0, len(other), 4096):
+            for at, e in zip(other[i:i + 4096], self.tokenizer.encode_batch([words[j] for j in other[i:i + 4096]], add_special_tokens=False)):
+                ids[at] = e.ids
+        return ids
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        if len(self.keys) + len(keys) > self.most_words:
+            self._forget()
+        ids = self._ids(words)
+        lengths = np.array([len(x) for x in ids], np.int64)
+        self.first = np.concatenate([self.first, len(self.pool) + np.cumsum(lengths) - lengths])
+        self.at = np.concatenate([self.at, len(self.lengths) + np.arange(len(keys))])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))])
+        self.keys = np.concatenate([self.keys, keys])
+        order = np.argsort(self.keys, kind="stable")
+        self.keys, self.at = self.keys[order], self.at[order]
+
+    def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.at[at], self.keys[at] == keys
+
+    def encode(self, column: pa.Array, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, each text closed by ``end_id``, and the bounds of each text in them."""
+        texts = Texts.of(column)
+        starts, ends, first = self._pieces(texts)
+        codes, keys = pd.factorize(texts.hashes(starts, ends))
+        _, known = self._places(keys)
+        if not known.all():
+            seen = np.zeros(len(keys), np.int64)
+            seen[codes[::-1]] = np.arange(len(codes))[::-1]
+            new = np.flatnonzero(~known) if len(self.keys) + np.count_nonzero(~known) <= self.most_words else np.arange(len(keys))
+            self._learn(keys[new], [bytes(texts.data[starts[i]:ends[i]]).decode() for i in seen[new]])
+        used = self._places(keys)[0][codes]
+        lengths, begins = self.lengths[used], self.first[used]
+        pool = self.pool
+        if end_id is not None:  # one more piece, the end, after each text
+            lengths, begins = np.insert(lengths, first[1:], 1), np.insert(begins, first[1:], len(pool))
+            pool = np.append(pool, np.uint32(end_id))
+            first = first + np.arange(len(first))
+        stops = np.concatenate([[0], np.cumsum(lengths)])
+        ids = pool[np.repeat(begins - stops[:-1], lengths) + np.arange(stops[-1])]
+        return ids, stops[first]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for each Python worker, kept from task to task."""
+    return WordEncoder(definition)
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, id_column: str = "doc_id", text_column: str = "text", end_id: int | None = END_ID,
@@ -84,9 +169,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, id_column: st
     delta = {"dictionary": False, "delta": True}[encoding]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, at = _tokenizer(definition), 0
+        encoder, at = _encoder(definition), 0
         for batch in slices(batches, text_column):
-            ids, bounds = encode_texts(batch.column(text_column), tokenizer, end_id)
+            ids, bounds = encoder.encode(batch.column(text_column), end_id)
             tokens = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(id_column), pa.array(at + bounds[:-1]), pa.array(np.diff(bounds)), tokens],
                                              ["doc_id", "offset", "n_tokens", "tokens"])
