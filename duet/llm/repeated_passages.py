@@ -37,8 +37,14 @@ REACH = LENGTH - RUN
 SHALLOW_WORDS = 4
 """Depth of the multikey quicksort, in words of eight bytes; an anchor's own run takes the first 20 bytes."""
 
-BIT_WORDS = 1 << 19
-"""64-bit words in the set of shared anchors (4 MB), whatever the size of the corpus."""
+BIT_WORDS = 1 << 20
+"""64-bit words in the set of shared anchors (8 MB), whatever the size of the corpus."""
+
+PROBES = (0, 32)
+"""Bits of a hash from which its places in the set are read."""
+
+BROADCAST_ROWS = 1_000_000
+"""Ids (8 bytes each) that are broadcast at most; above it Spark joins by shuffling."""
 
 TASK_ROWS = 100_000
 """Anchors sorted at once; a group of equal anchors stays together."""
@@ -195,13 +201,17 @@ def repeated_spans(docs: np.ndarray, at: np.ndarray, before: np.ndarray, after:
 
 def _bits(shared: DataFrame) -> np.ndarray:
     """The anchors' bits, gathered as a table of fixed size."""
-    words = shared.groupBy(F.expr(f"cast(shiftrightunsigned(anchor, 6) & {BIT_WORDS - 1} as int)").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits")).toArrow()
+    places = ", ".join(f"struct(cast(shiftrightunsigned(anchor, {p + 6}) & {BIT_WORDS - 1} as int) as word, cast(shiftrightunsigned(anchor, {p}) & 63 as int) as bit)" for p in PROBES)
+    words = shared.select(F.expr(f"inline(array({places}))")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
     out = np.zeros(BIT_WORDS, np.int64)
     out[words["word"].to_numpy()] = words["bits"].to_numpy()
     return out.view(np.uint64)
 
 
+def _broadcast_if_small(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def _anchor_rows(texts: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
@@ -218,7 +228,9 @@ def _surroundings(texts: DataFrame, bits: np.ndarray) -> DataFrame:
         for batch in slices(batches, "text", SLICE):
             text = Texts.of(batch.column("text"))
             at, hashes = anchors(text)
-            held = (bits[(hashes >> np.uint64(6)) & np.uint64(BIT_WORDS - 1)] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
+            held = np.ones(len(at), bool)
+            for probe in PROBES:
+                held &= (bits[(hashes >> np.uint64(probe + 6)) & np.uint64(BIT_WORDS - 1)] >> ((hashes >> np.uint64(probe)) & np.uint64(63))) & np.uint64(1) == 1
             at, hashes = at[held], hashes[held]
             number = np.searchsorted(text.bounds, at, side="right") - 1
             begin, end = text.bounds[number], text.bounds[number + 1]
@@ -261,8 +273,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.coalesce(text_column, F.lit("")).alias("text"))
     digests = materialize(docs.select("doc", F.md5("text").alias("digest")))
     copies = digests.join(digests.groupBy("digest").agg(F.min("doc").alias("first")), "digest").where("doc > first").select("doc", F.lit(True).alias("copied"))
-    copies = materialize(copies.distinct())
-    small = F.broadcast(copies) if copies.count() <= 1_000_000 else copies
+    small = _broadcast_if_small(materialize(copies.distinct()))
     unique = docs.join(small, "doc", "left_anti")
     shared = _anchor_rows(unique).groupBy("anchor").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
     spans = _sorted_spans(_surroundings(unique, _bits(shared)))
@@ -286,7 +297,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                                              ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (docs.join(small, "doc", "left").join(spans, "doc", "left").select("doc", "text", "copied", "spans")
+    # Only texts that lose a part are moved to their spans; the others stay where they are read.
+    marked = docs.join(small, "doc", "left")
+    touched = _broadcast_if_small(spans.select("doc"))
+    texts = (marked.join(touched, "doc", "left_semi").join(spans, "doc")
+             .unionByName(marked.join(touched, "doc", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))))
+    return (texts.select("doc", "text", "copied", "spans")
             .mapInArrow(cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("doc", id_column))
 
 
