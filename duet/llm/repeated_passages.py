@@ -40,14 +40,17 @@ SHALLOW_WORDS = 4
 BIT_WORDS = 1 << 20
 """64-bit words in the set of shared anchors (8 MB), whatever the size of the corpus."""
 
-PROBES = (0, 32)
+KEY_BITS = np.uint64((1 << 48) - 1)
+"""Part of an anchor's hash that is counted; more only guards against false candidates."""
+
+PROBES = (0, 21)
 """Bits of a hash from which its places in the set are read."""
 
 BROADCAST_ROWS = 1_000_000
 """Ids (8 bytes each) that are broadcast at most; above it Spark joins by shuffling."""
 
 TASK_ROWS = 100_000
-"""Anchors sorted at once; a group of equal anchors stays together."""
+"""Anchors sorted at once. A larger group of equal anchors is worked through in parts, by document."""
 
 SLICE = 1 << 20
 
@@ -212,14 +215,26 @@ def _broadcast_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
-def _anchor_rows(texts: DataFrame) -> DataFrame:
+def _shared_anchors(texts: DataFrame) -> DataFrame:
+    """Anchors that more than one document has.
+
+    Each task first reduces equal anchors to one row, so that a common passage is not
+    dealt out once for each document. ``more`` is how far the largest id lies from the
+    smallest; it is nearly always 0, which takes no room in a shuffle.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
             text = Texts.of(batch.column("text"))
             at, hashes = anchors(text)
             doc = batch.column("doc").to_numpy()[np.searchsorted(text.bounds, at, side="right") - 1]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(doc)], ["anchor", "doc"])
-    return texts.mapInArrow(find, "anchor long, doc long")
+            order = np.lexsort((doc, hashes))
+            hashes, doc = hashes[order] & KEY_BITS, doc[order]
+            first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(at) else at
+            last = np.append(first[1:], len(at))[:len(first)] - 1
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(doc[first]), pa.array(doc[last] - doc[first])], ["anchor", "doc", "more"])
+
+    rows = texts.mapInArrow(find, "anchor long, doc long, more long").repartition("anchor")
+    return rows.groupBy("anchor").agg(F.min("doc").alias("least"), F.max(F.col("doc") + F.col("more")).alias("most")).where("least < most")
 
 
 def _surroundings(texts: DataFrame, bits: np.ndarray) -> DataFrame:
@@ -252,20 +267,23 @@ def _sorted_spans(surroundings: DataFrame) -> DataFrame:
             found = repeated_spans(*(rows[c].to_numpy() for c in ("doc", "at", "before", "after")), around)
             return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["doc", "start", "end"])
 
-        held: pa.Table | None = None
+        def known(rows: pa.Table) -> pa.Table:
+            """Of the last anchor's rows, the first of each distinct surroundings: all that later documents are compared with."""
+            rows = rows.slice(int(np.searchsorted(rows["anchor"].to_numpy(), rows["anchor"][-1].as_py())))
+            firsts = {key: i for i, key in reversed(list(enumerate(zip(*(rows[c].to_pylist() for c in ("around", "before", "after"))))))}
+            return rows.take(sorted(firsts.values()))
+
+        held, fresh = None, 0
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            held = rows if held is None else pa.concat_tables([held, rows])
-            if held.num_rows >= TASK_ROWS:
-                keys = held["anchor"].to_numpy()
-                cut = int(np.searchsorted(keys, keys[-1]))
-                if cut:
-                    yield spans(held.slice(0, cut))
-                    held = held.slice(cut)
-        if held is not None and held.num_rows:
+            held, fresh = rows if held is None else pa.concat_tables([held, rows]), fresh + len(rows)
+            if fresh >= TASK_ROWS:
+                yield spans(held)
+                held, fresh = known(held), 0
+        if fresh:
             yield spans(held)
 
-    return surroundings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "doc long, start long, end long")
+    return surroundings.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(search, "doc long, start long, end long")
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -275,8 +293,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     copies = digests.join(digests.groupBy("digest").agg(F.min("doc").alias("first")), "digest").where("doc > first").select("doc", F.lit(True).alias("copied"))
     small = _broadcast_if_small(materialize(copies.distinct()))
     unique = docs.join(small, "doc", "left_anti")
-    shared = _anchor_rows(unique).groupBy("anchor").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
-    spans = _sorted_spans(_surroundings(unique, _bits(shared)))
+    spans = _sorted_spans(_surroundings(unique, _bits(_shared_anchors(unique))))
     spans = materialize(spans.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
