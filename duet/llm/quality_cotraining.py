@@ -102,7 +102,7 @@ class CoTrained:
     """The two models and the calibration of their log odds."""
 
     def __init__(self, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pools: tuple[np.ndarray, np.ndarray]):
-        held = np.arange(len(labels)) % 4 == 0 if min(labels.sum(), (~labels).sum()) >= 8 else np.zeros(len(labels), bool)
+        held = np.random.default_rng(0).permutation(len(labels)) % 4 == 0 if min(labels.sum(), (~labels).sum()) >= 8 else np.zeros(len(labels), bool)
         known = [[view[~held]] for view in views]
         taught = [[labels[~held]], [labels[~held]]]
         free = np.ones(len(pools[0]), bool)
