@@ -23,9 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duet import schema
-from duet.operators.quantiles import quantiles_by_group
-
-MAX_CATEGORIES = 10_000
+from duet.operators.quantiles import exact_quantiles
 
 
 @dataclass
@@ -95,11 +93,16 @@ def category_label(v) -> str:
     return str(v).lower() if isinstance(v, bool) else str(v)
 
 
+def distinct_values(df: DataFrame, column: str) -> list:
+    """The sorted non-null values of a category column, one per prepared feature or indicator."""
+    return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).collect()]
+
+
 def column_medians(df: DataFrame, columns: list[str], groups: list[str] | None = None) -> dict:
     """Exact median of each column over its non-null values (per group when ``groups`` is given).
 
     Keys are column names, or ``(group values..., column)`` tuples with groups.
-    The medians come from ``quantiles_by_group``, so no task holds an unbounded number of values.
+    The medians come from ``exact_quantiles``, so no task holds an unbounded number of values.
     """
     if not columns:
         return {}
@@ -107,7 +110,7 @@ def column_medians(df: DataFrame, columns: list[str], groups: list[str] | None =
     long = df.select(*groups, *[F.col(c).cast("double").alias(c) for c in columns]) \
         .unpivot(groups, columns, "feature", "value")
     out = {}
-    for r in quantiles_by_group(long, [*groups, "feature"], "value", [0.5], "_m").collect():
+    for r in exact_quantiles(long, [*groups, "feature"], "value", [0.5], "_m").collect():
         key = tuple(r[g] for g in groups) + (r["feature"],) if groups else r["feature"]
         out[key] = float(r["_m"][0])
     return out
@@ -123,7 +126,6 @@ def fit_preparation(df: DataFrame, numeric: list[str], binary: list[str], catego
         *[F.var_pop(F.col(c).cast("double")).alias(f"var__{c}") for c in numeric],
         F.count(F.lit(1)).alias("_rows"),
         *[F.mode(F.col(c), True).alias(f"mode__{c}") for c in binary + categorical],
-        *[F.array_sort(F.collect_set(F.col(c))).alias(f"cats__{c}") for c in categorical],
     ).first()
     rows = first["_rows"]
     feats: list[PreparedFeature] = []
@@ -138,17 +140,16 @@ def fit_preparation(df: DataFrame, numeric: list[str], binary: list[str], catego
         mean = (n * mu1 + k * med) / rows
         m2 = var1 * n + n * k / rows * (mu1 - med) ** 2
         std = (m2 / rows) ** 0.5
-        scale = std if (scale_numeric and std > 0) else 1.0
+        # A constant column can get a tiny deviation from rounding; it counts as constant.
+        varies = m2 / rows > 1e-12 * max(mean * mean, m2 / rows)
+        scale = std if (scale_numeric and std > 0 and varies) else 1.0
         feats.append(PreparedFeature(f"numeric__{c}", c, schema.NUMERIC, med, mean if scale_numeric else 0.0, scale))
     for c in binary:
         mode = first[f"mode__{c}"]
         feats.append(PreparedFeature(f"binary__{c}", c, schema.BINARY, None if mode is None else float(mode)))
     for c in categorical:
-        cats = first[f"cats__{c}"] or []
-        if len(cats) > MAX_CATEGORIES:
-            raise ValueError(f"{c} has {len(cats)} categories, more than {MAX_CATEGORIES}")
         mode = _plain(first[f"mode__{c}"])
-        for v in cats:
+        for v in distinct_values(df, c):
             feats.append(PreparedFeature(f"categorical__{c}_{category_label(_plain(v))}", c, schema.CATEGORICAL,
                                          mode, category=_plain(v)))
     return Preparation(feats)

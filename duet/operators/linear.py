@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duet import schema
-from duet.operators.features import (PreparedFeature, Preparation, category_label, column_medians,
+from duet.operators.features import (PreparedFeature, Preparation, category_label, column_medians, distinct_values,
                                     prepared_expression)
 from duet.operators.validation import FoldScheme, fold_of, r2_score
 
@@ -88,6 +88,7 @@ class Design:
     categorical: list[str]
     categories: dict[str, list] = field(default_factory=dict)
     shifts: dict[str, float] = field(default_factory=dict)
+    missing: list[str] = field(default_factory=list)  # feature columns with a NULL
 
     def columns(self) -> list[tuple[str, str, str, object]]:
         """(prepared name, source, role, category) in prepared order."""
@@ -103,19 +104,14 @@ class Design:
 
 
 def describe_design(df: DataFrame, key: str, label: str, numeric: list[str], binary: list[str],
-                    categorical: list[str], max_categories: int = 10_000) -> Design:
-    """Global shifts of Numeric columns and the sorted categories (one aggregate)."""
+                    categorical: list[str]) -> Design:
+    """Global shifts of Numeric columns, the columns with missing values, and the sorted categories."""
+    raw = numeric + binary + categorical
     row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"avg__{c}") for c in numeric],
-                 *[F.array_sort(F.collect_set(F.col(c))).alias(f"cats__{c}") for c in categorical],
-                 F.count(F.lit(1)).alias("_n")).first()
-    cats = {}
-    for c in categorical:
-        values = [v if isinstance(v, (bool, str)) else float(v) for v in (row[f"cats__{c}"] or [])]
-        if len(values) > max_categories:
-            raise ValueError(f"{c} has {len(values)} categories, more than {max_categories}")
-        cats[c] = values
+                 *[F.count(c).alias(f"n__{c}") for c in raw], F.count(F.lit(1)).alias("_n")).first()
+    cats = {c: [v if isinstance(v, (bool, str)) else float(v) for v in distinct_values(df, c)] for c in categorical}
     shifts = {c: float(row[f"avg__{c}"]) if row[f"avg__{c}"] is not None else 0.0 for c in numeric}
-    return Design(key, label, numeric, binary, categorical, cats, shifts)
+    return Design(key, label, numeric, binary, categorical, cats, shifts, [c for c in raw if row[f"n__{c}"] < row["_n"]])
 
 
 # --- split moments ----------------------------------------------------------------------------
@@ -168,30 +164,51 @@ def _fill_stats(replicated: DataFrame, design: Design, impute: bool) -> dict[int
     return out
 
 
-def _per_split_literal(values: dict[int, object], n_splits: int, cast: str) -> Column:
-    arr = F.array(*[F.lit(values.get(s)).cast(cast) for s in range(n_splits)])
-    return F.element_at(arr, F.col("_split") + 1)
+def _split_fills(df: DataFrame, design: Design, scheme: FoldScheme | None, impute: bool) -> dict[int, SplitFills]:
+    """Fill values of the full table, and of every split's training rows where a column has missing values.
 
+    Rows are copied per split only for the columns that need it; usually there are none.
+    """
+    whole = _fill_stats(_replicate(df, design, None), design, impute).get(ALL, SplitFills(0, {}, {}))
+    fills = {ALL: whole} | {sid: SplitFills(0, {}, whole.fills) for sid, _, _ in split_ids(scheme)}
+    if scheme is not None and design.missing:
+        pick = lambda columns: [c for c in columns if c in design.missing]
+        part = Design(design.key, design.label, pick(design.numeric), pick(design.binary), pick(design.categorical))
+        for sid, own in _fill_stats(_replicate(df, part, scheme), part, impute).items():
+            if sid != ALL:
+                fills[sid] = SplitFills(own.rows, own.counts, whole.fills | own.fills)
+    return fills
 
-def _design_exprs(design: Design, fills: dict[int, SplitFills], n_splits: int) -> list[Column]:
+
+def _design_exprs(design: Design) -> list[Column]:
+    """Design columns with 0 for missing values, one indicator per column with missing values, and the label."""
     exprs = []
-    for name, source, role, category in design.columns():
+    for _, source, role, category in design.columns():
         c = F.col(source)
-        per = {s: sf.fills.get(source) for s, sf in fills.items()}
         if role == schema.NUMERIC:
-            filled = F.coalesce(c.cast("double"), _per_split_literal(per, n_splits, "double"))
-            x = filled - F.lit(design.shifts.get(source, 0.0))
+            x = c.cast("double") - F.lit(design.shifts.get(source, 0.0))
         elif role == schema.BINARY:
-            x = F.coalesce(c.cast("double"), _per_split_literal(
-                {s: (None if v is None else float(v)) for s, v in per.items()}, n_splits, "double"))
+            x = c.cast("double")
         else:
-            value_type = "boolean" if isinstance(category, bool) else ("string" if isinstance(category, str)
-                                                                      else "double")
-            filled = F.coalesce(c.cast(value_type), _per_split_literal(per, n_splits, value_type))
-            x = F.coalesce((filled == F.lit(category)).cast("double"), F.lit(0.0))
-        exprs.append(F.coalesce(x, F.lit(0.0)).alias(f"z{len(exprs) + 1}"))
-    exprs.append(F.col(design.label).cast("double").alias(f"z{len(exprs) + 1}"))
-    return exprs
+            x = (c == F.lit(category)).cast("double")
+        exprs.append(F.coalesce(x, F.lit(0.0)))
+    exprs += [F.col(c).isNull().cast("double") for c in design.missing]
+    exprs.append(F.col(design.label).cast("double"))
+    return [e.alias(f"z{i}") for i, e in enumerate(exprs, start=1)]
+
+
+def _filling(design: Design, fills: dict[str, object]) -> np.ndarray:
+    """The linear map from columns with indicators to columns with their missing values filled."""
+    columns = design.columns()
+    p, m = len(columns), len(design.missing)
+    out = np.zeros((p + 2, p + m + 2))
+    out[np.arange(p + 1), np.arange(p + 1)] = out[-1, -1] = 1.0
+    for i, (_, source, role, category) in enumerate(columns, start=1):
+        fill = fills.get(source)
+        if source in design.missing and fill is not None:
+            value = float(fill == category) if role == schema.CATEGORICAL else float(fill)
+            out[i, p + 1 + design.missing.index(source)] = value - (design.shifts.get(source, 0.0) if role == schema.NUMERIC else 0.0)
+    return out
 
 
 @dataclass
@@ -207,25 +224,43 @@ class Moments:
 
 
 def split_moments(df: DataFrame, design: Design, scheme: FoldScheme | None, impute: bool = True) -> Moments:
-    """Fill values and moment matrices for the full table and every split of ``scheme``."""
-    replicated = _replicate(df, design, scheme)
-    fills = _fill_stats(replicated, design, impute)
-    n_splits = 1 + len(split_ids(scheme))
-    z = _design_exprs(design, fills, n_splits)
+    """Fill values and moment matrices for the full table and every split of ``scheme``.
+
+    One aggregate sums a matrix for each (repeat, fold), so a row is copied once per
+    repeat. A split's training part is its repeat's total less the held-out fold,
+    and missing values are filled in the matrices, each split with its own values.
+    """
+    fills = _split_fills(df, design, scheme, impute)
+    parts = [F.struct(F.lit(r).alias("_repeat"), (fold_of(scheme, r, F.col(design.key)) if scheme else F.lit(0)).cast("int").alias("_fold"))
+             for r in range(scheme.repeats if scheme else 1)]
+    z = _design_exprs(design)
     d = len(z)
-    zed = replicated.select("_split", "_train", *z)
+    zed = df.filter(F.col(design.label).isNotNull()).select(*z, F.inline(F.array(*parts)))
     sums = [F.expr(f"sum(z{i})").alias(f"s{i}") for i in range(1, d + 1)]
     prods = [F.expr(f"sum(z{i} * z{j})").alias(f"p{i}_{j}") for i in range(1, d + 1) for j in range(i, d + 1)]
-    rows = zed.groupBy("_split", "_train").agg(F.count(F.lit(1)).alias("n"), *sums, *prods).collect()
-    train, test = {}, {}
-    for r in rows:
+    held: dict[tuple[int, int], np.ndarray] = {}
+    for r in zed.groupBy("_repeat", "_fold").agg(F.count(F.lit(1)).alias("n"), *sums, *prods).collect():
         g = np.zeros((d + 1, d + 1))
         g[0, 0] = r["n"]
         for i in range(1, d + 1):
             g[0, i] = g[i, 0] = r[f"s{i}"] or 0.0
             for j in range(i, d + 1):
                 g[i, j] = g[j, i] = r[f"p{i}_{j}"] or 0.0
-        (train if r["_train"] else test)[r["_split"]] = g
+        held[r["_repeat"], r["_fold"]] = g
+
+    def filled(parts: list[np.ndarray], split: int) -> np.ndarray:
+        a = _filling(design, fills[split].fills)
+        return a @ np.sum(parts, axis=0) @ a.T
+
+    train, test = {}, {}
+    if held:
+        train[ALL] = filled([g for (repeat, _), g in held.items() if repeat == 0], ALL)
+    for sid, repeat, fold in split_ids(scheme):
+        rest = [g for (r, f), g in held.items() if r == repeat and f != fold]
+        if rest:
+            train[sid] = filled(rest, sid)
+        if (repeat, fold) in held:
+            test[sid] = filled([held[repeat, fold]], sid)
     cols = design.columns()
     return Moments(design, [c[0] for c in cols], [c[2] for c in cols], train, test, fills, split_ids(scheme))
 
@@ -425,8 +460,10 @@ def feature_count_sweep(m: Moments, k_values: list[int], metric: str = "r2") ->
     return SweepResult(list(k_values), means, feats, models)
 
 
-def best_k(means: dict[int, float | None], tolerance: float = 1e-9) -> int:
-    """The k with the highest mean score; ties within ``tolerance`` go to the smallest k."""
+def best_k(means: dict[int, float | None], tolerance: float = 1e-9, metric: str = "r2") -> int:
+    """The k with the best mean score (highest R2, lowest MSE); ties within ``tolerance`` go to the smallest k."""
+    if metric == "mse":
+        means = {k: None if v is None else -v for k, v in means.items()}
     scored = [(k, v) for k, v in sorted(means.items()) if v is not None]
     if not scored:
         raise ValueError("no feature count has a score")

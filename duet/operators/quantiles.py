@@ -73,7 +73,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: lis
               .select(*groups, "_v", (F.col("_off") + F.col("_end") - F.col("_c")).alias("_lo_rank"),
                       (F.col("_off") + F.col("_end")).alias("_hi_rank")))
     # one row per group: its size and the global rank of its first value
-    totals = counted.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    totals = ordered.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     start = F.coalesce(F.sum("_n").over(Window.orderBy(*[F.col(g).asc() for g in groups])
                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = totals.select(*groups, "_n", start.alias("_start"))
@@ -111,25 +111,3 @@ def _arrow_type(t: T.DataType) -> pa.DataType:
         if isinstance(t, k):
             return v
     raise TypeError(f"unsupported group column type {t.simpleString()}")
-
-
-# Largest number of distinct values per group that Spark's ``percentile`` may buffer in one task.
-MAX_BUFFERED_VALUES = 1_000_000
-
-
-def quantiles_by_group(df: DataFrame, groups: list[str], value: str, quantiles: list[float],
-                       name: str = "quantiles", max_buffered: int = MAX_BUFFERED_VALUES) -> DataFrame:
-    """Exact quantiles per group, choosing the plan by a size check.
-
-    One sketch aggregate (``approx_count_distinct``, a few kilobytes per group)
-    bounds the distinct values of every group. When all groups stay under
-    ``max_buffered`` (with a margin for the sketch's error), Spark's
-    ``percentile`` buffers at most that many values per group; otherwise the
-    distributed ``exact_quantiles`` runs. Both give the same numbers.
-    """
-    v = F.col(value).cast("double")
-    sizes = df.groupBy(*groups).agg(F.approx_count_distinct(v, 0.02).alias("_d")).agg(F.max("_d")).first()[0]
-    if sizes is not None and sizes * 1.1 > max_buffered:
-        return exact_quantiles(df, groups, value, quantiles, name)
-    return (df.filter(v.isNotNull()).groupBy(*groups)
-            .agg(F.percentile(v, F.array(*[F.lit(float(q)) for q in quantiles])).alias(name)))

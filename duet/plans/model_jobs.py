@@ -30,6 +30,7 @@ class TrainingData:
     numeric: list[str]
     binary: list[str]
     categorical: list[str]
+    response: str = RESPONSE
 
     @property
     def raw_features(self) -> list[str]:
@@ -45,11 +46,11 @@ def training_data(spark: SparkSession, data_dir: str, response: str = RESPONSE)
     if response not in rows.columns:
         raise KeyError(f"response {response!r} is missing or dropped by the policy")
     by_role = {r: [c for c, role, _ in roles if role == r] for r in (schema.NUMERIC, schema.BINARY, schema.CATEGORICAL)}
-    return TrainingData(rows, by_role[schema.NUMERIC], by_role[schema.BINARY], by_role[schema.CATEGORICAL])
+    return TrainingData(rows, by_role[schema.NUMERIC], by_role[schema.BINARY], by_role[schema.CATEGORICAL], response)
 
 
 def _moments(td: TrainingData, scheme: validation.FoldScheme | None, impute: bool = True) -> linear.Moments:
-    design = linear.describe_design(td.rows, KEY, RESPONSE, td.numeric, td.binary, td.categorical)
+    design = linear.describe_design(td.rows, KEY, td.response, td.numeric, td.binary, td.categorical)
     return linear.split_moments(td.rows, design, scheme, impute=impute)
 
 
@@ -89,9 +90,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputed goal code as one indicator per sorted category (unseen codes give all zeros)."""
     rows = materialize(impute_mode(spark, data_dir))
-    cats = rows.agg(F.array_sort(F.collect_set("goal")).alias("c")).first()["c"] or []
-    if len(cats) > features.MAX_CATEGORIES:
-        raise ValueError(f"goal has {len(cats)} categories")
+    cats = features.distinct_values(rows, "goal")
     cat_arr = F.array(*[F.lit(v).cast("smallint") for v in cats])
     indicators = F.transform(cat_arr, lambda v: F.coalesce((v == F.col("goal")).cast("double"), F.lit(0.0)))
     return rows.select(KEY, "pid", "goal", cat_arr.alias("categories"), indicators.alias("indicators"))

@@ -21,16 +21,3 @@ def test_exact_quantiles_match_numpy(spark):
     for g in got:
         vals = np.array([v for f, v in rows if f == g and v is not None])
         np.testing.assert_allclose(got[g], np.quantile(vals, qs), rtol=0, atol=1e-12)
-
-
-def test_both_plans_of_the_size_check_agree(spark):
-    from duet.operators.quantiles import quantiles_by_group
-    rng = np.random.default_rng(9)
-    rows = [(g, float(v)) for g in ("x", "y") for v in rng.normal(0, 1, 300)] + [("y", None)]
-    df = spark.createDataFrame(rows, "feature string, value double")
-    qs = [0.25, 0.5, 0.75]
-    buffered = {r[0]: r[1] for r in quantiles_by_group(df, ["feature"], "value", qs).collect()}
-    sorted_plan = {r[0]: r[1] for r in quantiles_by_group(df, ["feature"], "value", qs, max_buffered=10).collect()}
-    assert set(buffered) == set(sorted_plan) == {"x", "y"}
-    for g in buffered:
-        np.testing.assert_allclose(buffered[g], sorted_plan[g], rtol=0, atol=1e-12)
