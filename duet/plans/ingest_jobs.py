@@ -148,8 +148,7 @@ def raw_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     for field in raw.schema.fields:
         c = F.col(field.name)
         is_double = isinstance(field.dataType, (T.DoubleType, T.FloatType))
-        missing = (c.isNull() | F.isnan(c)) if is_double else c.isNull()
-        aggs.append(F.count_if(missing).alias(f"n__{field.name}"))
+        aggs.append(F.count_if(c.isNull()).alias(f"n__{field.name}"))
         if is_double:
             present = c.isNotNull() & ~F.isnan(c)
             whole = (c % 1 == 0) & (c >= float(-(2 ** 63))) & (c < float(2 ** 63))

@@ -71,7 +71,7 @@ def validate_scorecards(raw: DataFrame) -> None:
         raise UnrepairableValuesError(f"unrepairable raw values: {bad}")
 
 
-_WHOLE = "'^[+-]?[0-9]+$'"
+_WHOLE = r"r'^[+-]?[0-9]+\z'"
 _SMALL_RANGES = {"smallint": (-32768, 32767), "int": (-2147483648, 2147483647)}
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from duet.operators import rollup
+from duet.plans import ingest_jobs, model_jobs, participant_jobs, stream_jobs
 from duet.sources import ingest
 from duet.streaming import ingest as stream_ingest
 from duet.streaming import rollup as stream_rollup
@@ -58,3 +61,30 @@ def test_ingest_and_rollup_streams_survive_restart(spark, sf001):
     batch = rollup.entity_summary(expected)
     assert summary.count() == batch.count()
     assert summary.exceptAll(batch).count() == 0 and batch.exceptAll(summary).count() == 0
+
+
+def _same_rows(a, b) -> bool:
+    return a.count() == b.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_jobs_notice_a_replaced_source_file(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="stream-replaced-", dir="/tmp")
+    shutil.copy(os.path.join(sf001, "dating_policy.parquet"), folder)
+    raw = spark.read.parquet(os.path.join(sf001, "speed_dates.parquet"))
+    for kept in (raw.where("pmod(wave, 3) > 0"), raw):
+        pq.write_table(kept.toArrow(), os.path.join(folder, "speed_dates.parquet"))
+        assert _same_rows(stream_jobs.stream_typed_interactions(spark, folder), ingest_jobs.typed_interactions(spark, folder))
+        assert stream_jobs.stream_entity_summary(spark, folder).count() == participant_jobs.entity_summary(spark, folder).count()
+        assert stream_jobs.stream_predict(spark, folder).count() == model_jobs.predict(spark, folder).count()
+
+
+def test_unrepairable_rows_are_set_aside(spark, sf001):
+    raw = spark.read.parquet(os.path.join(sf001, "speed_dates.parquet")).limit(20)
+    # Deliberately corrupted for the test: a number that no repair can read.
+    bad = raw.limit(1).withColumn("income", F.lit("12x"))
+    source, work = tempfile.mkdtemp(prefix="stream-bad-", dir="/tmp"), tempfile.mkdtemp(prefix="stream-bad-out-", dir="/tmp")
+    raw.union(bad.select(*raw.columns)).coalesce(1).write.mode("append").parquet(source)
+    stream_ingest.start_typed_ingest(spark, source, raw.schema, os.path.join(work, "out"), os.path.join(work, "ckpt")).awaitTermination()
+    aside = spark.read.parquet(os.path.join(work, "out", "quarantine")).collect()
+    assert len(aside) == 1 and "12x" in aside[0]["raw"] and aside[0]["reason"]
+    assert spark.read.parquet(os.path.join(work, "out", "typed")).count() == 20
