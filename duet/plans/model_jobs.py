@@ -7,6 +7,7 @@ every other column except the key, with roles from the policy.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -204,6 +205,33 @@ def best_feature_count(spark: SparkSession, data_dir: str, k: int | None = None)
                                  "n_features int, mean_score double, chosen_by string")
 
 
+def response_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every Numeric column can be predicted from the others, by R2 and by MSE.
+
+    Each column is the response once, and the match rate is a feature like any other
+    when it isn't the response. The sweep is that of the final model; its best count
+    is read for either metric.
+    """
+    base = training_data(spark, data_dir)
+    rows = materialize(base.rows)
+    numeric = [c for c in rows.columns if c in (RESPONSE, *base.numeric)]
+
+    def best(response: str) -> list[tuple]:
+        td = TrainingData(rows, [c for c in numeric if c != response], base.binary, base.categorical, response)
+        m = _moments(td, validation.SELECTION)
+        out = []
+        for metric in ("r2", "mse"):
+            sweep = linear.feature_count_sweep(m, list(range(1, len(td.raw_features) + 1)), metric)
+            k = linear.best_k(sweep.mean_scores, metric=metric)
+            out.append((response, metric.upper(), k, sweep.mean_scores[k], [name for name, _, _ in sweep.features[k]]))
+        return out
+
+    # The responses are independent small jobs, so a few run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = [row for part in pool.map(best, numeric) for row in part]
+    return spark.createDataFrame(found, "response string, metric string, n_features int, mean_score double, features array<string>")
+
+
 def sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sweep for reports: score and the selected features as labels joined by commas."""
     res = _sweep(training_data(spark, data_dir))
