@@ -82,7 +82,7 @@ def slot_schedule(targets: DataFrame, block_tokens: int) -> DataFrame:
     # One row holds the edges: the table of sources has a row per source and is joined as a constant.
     point = F.col("slot") * GOLDEN - F.floor(F.col("slot") * GOLDEN)
     slots = slots.withColumns({"point": point, "one": F.lit(1)}).join(F.broadcast(edges.withColumn("one", F.lit(1))), "one")
-    found = F.coalesce(F.get(F.filter("edges", lambda e: e["edge"] > F.col("point")), F.lit(0)), F.element_at("edges", -1))
+    found = F.coalesce(F.get(F.filter("edges", lambda e: e["edge"] > F.col("point")), F.lit(0)), F.try_element_at("edges", F.lit(-1)))
     slots = slots.select("slot", found["source_no"].alias("source_no"), F.floor(F.col("slot") / BUCKETS).alias("bucket"))
     return _running(slots, ["source_no"], "bucket", ["slot"], F.lit(1)).select("slot", "source_no", F.col("before").alias("block"))
 

@@ -71,6 +71,8 @@ class Texts:
     def spans(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of the maximal runs of ``inside``, and the first run of each text; runs never cross texts."""
         size = int(self.bounds[-1])
+        if not size:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(self.bounds), np.int64)
         before, after = np.zeros(size, bool), np.zeros(size, bool)
         before[1:], after[:-1] = inside[:size - 1], inside[1:size]
         edges = self.bounds[(self.bounds > 0) & (self.bounds < size)]
