@@ -33,8 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duet import schema
-from duet.operators.features import (PreparedFeature, Preparation, category_label, column_medians, distinct_values,
-                                    prepared_expression)
+from duet.operators.features import (PreparedFeature, category_label, column_medians, distinct_values,
+                                     prepared_expression)
 from duet.operators.validation import FoldScheme, fold_of, r2_score
 
 RCOND = 1e-10
