@@ -8,11 +8,10 @@
 * ``entity_summary``: both, joined on the participant key.
 
 Plan shape: the reciprocal join only carries the key pair and seven partner
-columns; the wide survey columns never cross a join. Both roll-ups are hash
-aggregates with map-side partial aggregation (``min_by`` on a ``bigint`` key
-keeps the aggregate hash-based), so a participant with many rows costs one
-partial row per map task, and the final join on ``iid`` reuses the hash
-partitioning both aggregates already produced.
+columns; the wide survey columns never cross a join. Both roll-ups aggregate on
+the map side first, so a participant with many rows costs one partial row per
+map task, and the final join on ``iid`` reuses the hash partitioning both
+aggregates already produced.
 """
 
 from __future__ import annotations
@@ -27,13 +26,10 @@ from duet.operators.pairs import reciprocal_join
 def first_in_partner_order(c: str, partner: str = "pid") -> Column:
     """First non-null value of ``c`` ordered by ``partner`` ascending, NULL partner last.
 
-    ``min_by`` skips rows whose ordering value is NULL, so rows where ``c`` is
-    NULL are given a NULL ordering value; rows without a partner come last,
-    through the ``first`` fallback (any of them is acceptable).
+    Rows of one partner that hold different values count with the smallest, false
+    before true, so the result does not depend on the order of the rows.
     """
-    return F.expr(
-        f"coalesce(min_by({c}, CASE WHEN {c} IS NOT NULL AND {partner} IS NOT NULL THEN {partner} END), "
-        f"first(CASE WHEN {partner} IS NULL THEN {c} END, true)) AS {c}")
+    return F.expr(f"min(CASE WHEN {c} IS NOT NULL THEN struct({partner} IS NULL AS last, {partner}, {c} AS value) END).value AS {c}")
 
 
 def first_non_null(interactions: DataFrame, columns: list[str] | None = None, key: str = "iid",

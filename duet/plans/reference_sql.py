@@ -47,7 +47,7 @@ RECEIVED_SELECT_SQL = (
 
 FIRSTS_SELECT_SQL = (
     "SELECT iid, "
-    + ", ".join(f"first({c} ORDER BY pid ASC NULLS LAST) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+    + ", ".join(f"first({c} ORDER BY pid ASC NULLS LAST, {c} ASC) FILTER (WHERE {c} IS NOT NULL) AS {c}"
                 for c in schema.SURVEY_COLUMNS)
     + " FROM typed WHERE iid IS NOT NULL GROUP BY iid"
 )

@@ -43,18 +43,18 @@ def test_first_value_follows_partner_order_with_null_partner_last(spark):
     assert out["age"] == 22.0
 
 
+def test_disagreeing_repeats_count_with_their_smallest_value(spark):
+    rows = [(5, 30, 20.0, True, 1.0), (5, 10, 44.0, True, 1.0), (5, 10, 41.0, True, 1.0), (5, 10, None, True, 1.0), (6, None, 52.0, True, 1.0), (6, None, 51.0, True, 1.0)]
+    for order in (rows, rows[::-1]):
+        assert {r.iid: r.age for r in rollup.first_non_null(_scorecards(spark, order), ["age"]).collect()} == {5: 41.0, 6: 51.0}
+
+
 def test_odd_tables_match_reference_sql(spark, odd):
-    """Odd rows: NULLs, repeats and repeated keys. A rater whose repeated (rater, partner) rows
-    disagree has no single first answer in partner order, so those raters are left out."""
+    """Odd rows: NULLs, repeats, and repeated keys with different answers."""
     from compare import assert_same_rows, duck
     con = duck(odd)
-    ambiguous = "SELECT DISTINCT iid FROM speed_dates GROUP BY iid, pid HAVING count(*) > 1"
-    clear = [r[0] for r in con.execute(f"SELECT DISTINCT iid FROM speed_dates WHERE iid NOT IN ({ambiguous})").fetchall()]
-    got = participant_jobs.entity_summary(spark, odd).filter(F.col("iid").isin(clear))
-    sql = (f"SELECT * FROM ({participant_jobs.ENTITY_SUMMARY_SQL}) WHERE iid NOT IN ({ambiguous})")
-    assert_same_rows(got, con, sql)
-    received = participant_jobs.received_means(spark, odd)
-    assert_same_rows(received, con, participant_jobs.RECEIVED_MEANS_SQL)
+    assert_same_rows(participant_jobs.entity_summary(spark, odd), con, participant_jobs.ENTITY_SUMMARY_SQL)
+    assert_same_rows(participant_jobs.received_means(spark, odd), con, participant_jobs.RECEIVED_MEANS_SQL)
 
 
 def test_entity_summary_survives_repartitioning(spark, sf001):
