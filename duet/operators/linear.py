@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from duet import schema
 from duet.operators.features import (PreparedFeature, category_label, column_medians, distinct_values,
                                      prepared_expression)
-from duet.operators.validation import FoldScheme, fold_of, r2_score
+from duet.operators.validation import FoldScheme, PeriodScheme, r2_score
 
 RCOND = 1e-10
 TIE_TOLERANCE = 1e-12
@@ -119,18 +119,18 @@ def describe_design(df: DataFrame, key: str, label: str, numeric: list[str], bin
 ALL = 0  # split id of the full training table
 
 
-def split_ids(scheme: FoldScheme | None) -> list[tuple[int, int, int]]:
+def split_ids(scheme: FoldScheme | PeriodScheme | None) -> list[tuple[int, int, int]]:
     """(split id, repeat, fold) of a scheme's splits; id 0 is the full table."""
     if scheme is None:
         return []
-    return [(1 + r * scheme.folds + f, r, f) for r, f in scheme.splits]
+    return [(i, r, f) for i, (r, f) in enumerate(scheme.splits, start=1)]
 
 
-def _replicate(df: DataFrame, design: Design, scheme: FoldScheme | None) -> DataFrame:
+def _replicate(df: DataFrame, design: Design, scheme: FoldScheme | PeriodScheme | None) -> DataFrame:
     parts = [F.struct(F.lit(ALL).alias("_split"), F.lit(True).alias("_train"))]
     if scheme is not None:
-        folds = {r: fold_of(scheme, r, F.col(design.key)) for r in range(scheme.repeats)}
-        parts += [F.struct(F.lit(sid).alias("_split"), (folds[r] != f).alias("_train"))
+        folds = {r: scheme.part(r, design.key) for r in range(scheme.repeats)}
+        parts += [F.struct(F.lit(sid).alias("_split"), scheme.trains(folds[r], f).alias("_train"))
                   for sid, r, f in split_ids(scheme)]
     cols = [design.key, design.label] + design.raw_features
     return df.filter(F.col(design.label).isNotNull()).select(*cols, F.inline(F.array(*parts)))
@@ -164,7 +164,7 @@ def _fill_stats(replicated: DataFrame, design: Design, impute: bool) -> dict[int
     return out
 
 
-def _split_fills(df: DataFrame, design: Design, scheme: FoldScheme | None, impute: bool) -> dict[int, SplitFills]:
+def _split_fills(df: DataFrame, design: Design, scheme: FoldScheme | PeriodScheme | None, impute: bool) -> dict[int, SplitFills]:
     """Fill values of the full table, and of every split's training rows where a column has missing values.
 
     Rows are copied per split only for the columns that need it; usually there are none.
@@ -223,15 +223,15 @@ class Moments:
     splits: list[tuple[int, int, int]]
 
 
-def split_moments(df: DataFrame, design: Design, scheme: FoldScheme | None, impute: bool = True) -> Moments:
+def split_moments(df: DataFrame, design: Design, scheme: FoldScheme | PeriodScheme | None, impute: bool = True) -> Moments:
     """Fill values and moment matrices for the full table and every split of ``scheme``.
 
     One aggregate sums a matrix for each (repeat, fold), so a row is copied once per
-    repeat. A split's training part is its repeat's total less the held-out fold,
+    repeat. A split's training part is the sum of the folds it trains on,
     and missing values are filled in the matrices, each split with its own values.
     """
     fills = _split_fills(df, design, scheme, impute)
-    parts = [F.struct(F.lit(r).alias("_repeat"), (fold_of(scheme, r, F.col(design.key)) if scheme else F.lit(0)).cast("int").alias("_fold"))
+    parts = [F.struct(F.lit(r).alias("_repeat"), (scheme.part(r, design.key) if scheme else F.lit(0)).cast("int").alias("_fold"))
              for r in range(scheme.repeats if scheme else 1)]
     z = _design_exprs(design)
     d = len(z)
@@ -256,7 +256,7 @@ def split_moments(df: DataFrame, design: Design, scheme: FoldScheme | None, impu
     if held:
         train[ALL] = filled([g for (repeat, _), g in held.items() if repeat == 0], ALL)
     for sid, repeat, fold in split_ids(scheme):
-        rest = [g for (r, f), g in held.items() if r == repeat and f != fold]
+        rest = [g for (r, f), g in held.items() if r == repeat and scheme.trains(f, fold)]
         if rest:
             train[sid] = filled(rest, sid)
         if (repeat, fold) in held:

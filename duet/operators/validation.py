@@ -28,6 +28,32 @@ class FoldScheme:
     def splits(self) -> list[tuple[int, int]]:
         return [(r, f) for r in range(self.repeats) for f in range(self.folds)]
 
+    def part(self, repeat: int, key: str) -> Column:
+        """The fold of each row in one repeat."""
+        return fold_of(self, repeat, F.col(key))
+
+    def trains(self, part, held_out: int):
+        """Whether rows of fold ``part`` (a number or a column) are trained on while ``held_out`` is scored."""
+        return part != held_out
+
+
+@dataclass(frozen=True)
+class PeriodScheme:
+    """Each period is scored once by what was learnt from all earlier ones; ``column`` has a row's period."""
+    column: str
+    periods: tuple[int, ...]
+    repeats: int = 1
+
+    @property
+    def splits(self) -> list[tuple[int, int]]:
+        return [(0, p) for p in sorted(self.periods)]
+
+    def part(self, repeat: int, key: str) -> Column:
+        return F.col(self.column).cast("int")
+
+    def trains(self, part, held_out: int):
+        return part < held_out
+
 
 # The two repeated schemes: feature-count selection and model comparison.
 SELECTION = FoldScheme("selection", folds=2, repeats=3, seed=42)

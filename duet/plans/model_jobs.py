@@ -38,19 +38,23 @@ class TrainingData:
         return self.numeric + self.binary + self.categorical
 
 
-def training_data(spark: SparkSession, data_dir: str, response: str = RESPONSE) -> TrainingData:
-    """Cleaned participants with feature roles taken from the stored policy."""
-    entities = participants(spark, data_dir)
-    rules = stored_rules(spark, data_dir, entities)
-    rows = cleaned_participants(spark, data_dir)
-    roles = cleaning.column_roles(rows, rules, response, KEY)
+def with_roles(rows: DataFrame, rules: list[cleaning.Rule], response: str = RESPONSE) -> TrainingData:
+    """Training rows with each feature's role: its rule's, or by type where it has no rule."""
     if response not in rows.columns:
         raise KeyError(f"response {response!r} is missing or dropped by the policy")
+    roles = cleaning.column_roles(rows, rules, response, KEY)
     by_role = {r: [c for c, role, _ in roles if role == r] for r in (schema.NUMERIC, schema.BINARY, schema.CATEGORICAL)}
     return TrainingData(rows, by_role[schema.NUMERIC], by_role[schema.BINARY], by_role[schema.CATEGORICAL], response)
 
 
-def _moments(td: TrainingData, scheme: validation.FoldScheme | None, impute: bool = True) -> linear.Moments:
+def training_data(spark: SparkSession, data_dir: str, response: str = RESPONSE) -> TrainingData:
+    """Cleaned participants with feature roles taken from the stored policy."""
+    rules = stored_rules(spark, data_dir, participants(spark, data_dir))
+    return with_roles(cleaned_participants(spark, data_dir), rules, response)
+
+
+def training_moments(td: TrainingData, scheme: validation.FoldScheme | validation.PeriodScheme | None, impute: bool = True) -> linear.Moments:
+    """Fill values and moment matrices of the training rows, for all of them and for each split of ``scheme``."""
     design = linear.describe_design(td.rows, KEY, td.response, td.numeric, td.binary, td.categorical)
     return linear.split_moments(td.rows, design, scheme, impute=impute)
 
@@ -134,7 +138,7 @@ def grid_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on the raw features per selection split, scored on held-out rows (n, mse, r2)."""
-    m = _moments(training_data(spark, data_dir), validation.SELECTION, impute=False)
+    m = training_moments(training_data(spark, data_dir), validation.SELECTION, impute=False)
     scores = linear.score_splits(m, None, standardize=False, eliminate=False)
     return spark.createDataFrame([(s.repeat, s.fold, s.n, s.mse, s.r2) for s in scores],
                                  "repeat int, fold int, n bigint, mse double, r2 double")
@@ -143,7 +147,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- least squares and elimination --------------------------------------------------------------
 
 def _full_fit(spark: SparkSession, data_dir: str) -> tuple[linear.Moments, linear.Fit]:
-    m = _moments(training_data(spark, data_dir), None)
+    m = training_moments(training_data(spark, data_dir), None)
     st = linear.standardizer(m, m.train[linear.ALL], linear.ALL, True)
     return m, linear.ols(m.train[linear.ALL], st, st.active)
 
@@ -164,7 +168,7 @@ def ranked_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfe_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive elimination on all training rows: the kept features for every k."""
-    m = _moments(training_data(spark, data_dir), None)
+    m = training_moments(training_data(spark, data_dir), None)
     g = m.train[linear.ALL]
     path = linear.elimination_path(g, linear.standardizer(m, g, linear.ALL, True))
     rows = [(k, n, w, r) for k, fit in sorted(path.items()) for n, w, r in linear.ranked(fit, m.names)]
@@ -173,7 +177,7 @@ def rfe_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out R2 of the full prepared model on each selection split, plus their mean."""
-    m = _moments(training_data(spark, data_dir), validation.SELECTION)
+    m = training_moments(training_data(spark, data_dir), validation.SELECTION)
     scores = linear.score_splits(m, None, standardize=True, eliminate=False)
     rows = [(s.repeat, s.fold, s.n, s.r2) for s in scores]
     rows.append((None, None, sum(s.n for s in scores), linear.mean_of([s.r2 for s in scores])))
@@ -181,7 +185,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sweep(td: TrainingData) -> linear.SweepResult:
-    m = _moments(td, validation.SELECTION)
+    m = training_moments(td, validation.SELECTION)
     return linear.feature_count_sweep(m, list(range(1, len(td.raw_features) + 1)))
 
 
@@ -218,7 +222,7 @@ def response_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def best(response: str) -> list[tuple]:
         td = TrainingData(rows, [c for c in numeric if c != response], base.binary, base.categorical, response)
-        m = _moments(td, validation.SELECTION)
+        m = training_moments(td, validation.SELECTION)
         out = []
         for metric in ("r2", "mse"):
             sweep = linear.feature_count_sweep(m, list(range(1, len(td.raw_features) + 1)), metric)
@@ -268,7 +272,7 @@ def auto_train_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare(spark: SparkSession, td: TrainingData, kept: list[linear.LinearModel]) -> DataFrame:
-    m = _moments(td, validation.COMPARISON)
+    m = training_moments(td, validation.COMPARISON)
     rows = []
     for model in kept:
         k = model.extra.get("k", len(model.features))
