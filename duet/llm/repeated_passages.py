@@ -7,7 +7,10 @@ only suffixes that matter are sorted:
 1. Exact copies of an earlier document go as a whole.
 2. Of each window of ``LENGTH`` bytes the run with the smallest hash is its anchor. Equal
    windows have equal anchors, so anchors that one document alone has are dropped.
-3. The surroundings of the other anchors are dealt out by the anchor's hash, and each
+3. Each task first settles what it can by itself: where an anchor has the very surroundings
+   that it has in an earlier document of the same slice, they all go. So a passage that
+   many documents share is dealt out once for each slice and not for each document.
+   The other anchors' surroundings are dealt out by the anchor's hash, and each
    task sorts what follows and what precedes its anchors: two suffix arrays, built by
    deep-shallow sorting. Multikey quicksort orders them to a shallow depth, and blind
    tries order the groups that still have a long prefix in common.
@@ -23,10 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duet.llm.text import Texts, slices
+from duet.llm.text import Texts, mix, slices
 from duet.session import materialize
 
 LENGTH = 50
@@ -237,8 +241,23 @@ def _shared_anchors(texts: DataFrame) -> DataFrame:
     return rows.groupBy("anchor").agg(F.min("doc").alias("least"), F.max(F.col("doc") + F.col("more")).alias("most")).where("least < most")
 
 
+def settled(docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which rows have the same key as a row of a smaller document."""
+    order = np.lexsort((docs, keys))
+    fresh = np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]])[:len(order)]
+    out = np.empty(len(docs), bool)
+    out[order] = docs[order] > docs[order][np.flatnonzero(fresh)][np.cumsum(fresh) - 1] if len(docs) else False
+    return out
+
+
 def _surroundings(texts: DataFrame, bits: np.ndarray) -> DataFrame:
-    """Anchors that several documents may have, with the bytes around them."""
+    """Anchors that several documents may have, with the bytes around them.
+
+    Rows without such bytes are spans that are known to go: ``before`` and ``after`` count from
+    ``at`` as in the others. They need no partner, so they are dealt out by document.
+    """
+    names = ["anchor", "doc", "at", "before", "after", "around"]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
             text = Texts.of(batch.column("text"))
@@ -251,12 +270,24 @@ def _surroundings(texts: DataFrame, bits: np.ndarray) -> DataFrame:
             begin, end = text.bounds[number], text.bounds[number + 1]
             data = np.concatenate([np.zeros(REACH, np.uint8), text.data, np.zeros(LENGTH, np.uint8)])
             around = np.lib.stride_tricks.sliding_window_view(data, REACH + LENGTH)[at]
-            offsets = pa.py_buffer((np.arange(len(at) + 1) * (REACH + LENGTH)).astype(np.int32))
+            doc, before, after = batch.column("doc").to_numpy()[number], np.minimum(at - begin, REACH), np.minimum(end - at, LENGTH)
+            edges = np.ascontiguousarray(np.column_stack([around, before.astype(np.uint8), after.astype(np.uint8)]))
+            gone = settled(doc, np.unique(edges.view(np.dtype((np.void, edges.shape[1]))).ravel(), return_inverse=True)[1])
+
+            left = ~gone
+            offsets = pa.py_buffer((np.arange(np.count_nonzero(left) + 1) * (REACH + LENGTH)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(x[left]) for x in (hashes.view(np.int64), doc, at - begin, before, after)),
+                 pa.Array.from_buffers(pa.binary(), np.count_nonzero(left), [None, offsets, pa.py_buffer(around[left].tobytes())])], names)
+
+            # Overlapping spans of one text become one; both their starts and their ends ascend.
+            starts, ends, number = (at - before)[gone], (at + after)[gone], number[gone]
+            first = np.flatnonzero(np.concatenate([[True], (starts[1:] > ends[:-1]) | (number[1:] != number[:-1])])[:len(starts)])
+            last = np.append(first[1:], len(starts))[:len(first)] - 1
+            doc, base = batch.column("doc").to_numpy()[number[first]], text.bounds[number[first]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(batch.column("doc").to_numpy()[number]), pa.array(at - begin),
-                 pa.array(np.minimum(at - begin, REACH)), pa.array(np.minimum(end - at, LENGTH)),
-                 pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(around.tobytes())])],
-                ["anchor", "doc", "at", "before", "after", "around"])
+                [*map(pa.array, (mix(doc.astype(np.uint64)).view(np.int64), doc, starts[first] - base, np.zeros(len(first), np.int64), ends[last] - starts[first])),
+                 pa.nulls(len(first), pa.binary())], names)
     return texts.mapInArrow(find, "anchor long, doc long, at long, before long, after long, around binary")
 
 
@@ -276,6 +307,11 @@ def _sorted_spans(surroundings: DataFrame) -> DataFrame:
         held, fresh = None, 0
         for batch in batches:
             rows = pa.Table.from_batches([batch])
+            gone = rows.filter(pc.is_null(rows["around"]))
+            yield from pa.table({"doc": gone["doc"], "start": gone["at"], "end": pc.add(gone["at"], gone["after"])}).to_batches()
+            rows = rows.filter(pc.is_valid(rows["around"]))
+            if not len(rows):
+                continue
             held, fresh = rows if held is None else pa.concat_tables([held, rows]), fresh + len(rows)
             if fresh >= TASK_ROWS:
                 yield spans(held)
