@@ -19,7 +19,7 @@ from duet.operators.ordering import with_global_position
 from duet.plans import reference_sql as rsql
 from duet.plans.common import typed_interactions as _typed
 from duet.sources import catalog, files, ingest, tables
-from duet.session import shared_path
+from duet.session import materialize, shared_path
 
 INTERACTIONS_TABLE = "INTERACTIONS"
 EXTRACT_SQL_PATH = str(Path(__file__).with_name("sql") / "analysis_extract.sql")
@@ -95,10 +95,13 @@ INTERACTIONS_CSV_ROUNDTRIP_SQL = rsql.TYPED_SELECT_SQL
 
 
 def ordered_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis extract sorted by rater, then partner (NULL last), with 1-based positions."""
+    """The analysis extract sorted by rater, then partner (NULL last), with 1-based positions.
+
+    Positioned rows already lie in order, so they are written as they are.
+    """
     positioned = with_global_position(_typed(spark, data_dir, validate=True), _extract_order())
     path = shared_path(spark, "extracts", "ordered")
-    positioned.orderBy("position").write.mode("overwrite").parquet(path)
+    positioned.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).orderBy("position")
 
 
@@ -117,7 +120,7 @@ def setup_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Validation runs before anything is written, so a bad formatted number fails
     the job and leaves the previous snapshots in place.
     """
-    ordered = _typed(spark, data_dir, validate=True).orderBy(*_extract_order())
+    ordered = materialize(_typed(spark, data_dir, validate=True).orderBy(*_extract_order()))
     csv_path = shared_path(spark, "setup", "interactions_csv")
     parquet_path = shared_path(spark, "setup", "interactions_parquet")
     files.write_csv(ordered, csv_path)

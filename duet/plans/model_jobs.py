@@ -312,11 +312,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every participant (Drop Feature columns removed, uncleaned rows included)."""
-    td = training_data(spark, data_dir)
-    model, _ = train_linear(td)
-    entities = participants(spark, data_dir)
-    rows = cleaning.drop_features(entities, stored_rules(spark, data_dir, entities))
-    return model.predict(rows, [KEY])
+    entities = materialize(participants(spark, data_dir))
+    rules = stored_rules(spark, data_dir, entities)
+    cleaned = cleaning.require_rows(materialize(cleaning.apply_policy(entities, rules)))
+    model, _ = train_linear(with_roles(cleaned, rules))
+    return model.predict(cleaning.drop_features(entities, rules), [KEY])
 
 
 def what_if(spark: SparkSession, data_dir: str) -> DataFrame:

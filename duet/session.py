@@ -2,7 +2,7 @@
 
 Jobs that persist snapshots, models or streaming progress write below one
 shared folder. On a cluster that folder is the one the cluster names in
-``spark.checkpoint.dir``; when the setting is absent (a laptop, a test) the
+``spark.checkpoint.dir``; when a local session (a laptop, a test) has no such setting, the
 catalog's warehouse folder is used instead and the checkpoint directory is
 set below it, so ``DataFrame.checkpoint()`` works everywhere.
 """
@@ -55,14 +55,17 @@ def _strip_scheme_local(path: str) -> str:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this library's persisted outputs.
 
-    Reads ``spark.checkpoint.dir`` from the session; if it is unset, uses the
-    warehouse folder and registers a checkpoint directory below it.
+    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a local session uses
+    the warehouse folder and registers a checkpoint directory below it, and a cluster
+    raises ``ValueError``, since its machines may not share that folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
+    if not current and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if current:
         # getCheckpointDir() is <dir>/<uuid>; our folders live beside it.
         return posixpath.dirname(current.rstrip("/"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duet.functions import numbers
-from duet.sources import ingest
+from duet.sources import files, ingest
 
 
 def test_strip_number_format(spark):
@@ -40,3 +42,11 @@ def test_validation_refuses_unrepairable_scorecards(spark, sf001):
         ingest.validate_scorecards(raw.unionByName(bad))
     good, quarantined = ingest.type_good_scorecards(raw.unionByName(bad))
     assert quarantined.count() == 1 and good.count() == raw.count()
+
+
+def test_csv_ingest_rejects_other_and_missing_files(spark, tmp_path):
+    columns = StructType.fromDDL("iid bigint")
+    with pytest.raises(files.UnsupportedFileError):
+        files.read_csv_export(spark, str(tmp_path / "export.xlsx"), columns)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        files.read_csv_export(spark, str(tmp_path / "export.csv"), columns)
