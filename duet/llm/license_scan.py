@@ -8,8 +8,11 @@ least one band agrees with probability 1 - 0.7 ** 24, above 0.9998. Windows that
 agree are verified exactly: the notice is found if at least four fifths of its
 five-word shingles occur in the window.
 
+A notice of fewer than five words is one shingle of its own length. It is found
+wherever exactly these words stand, and each place counts.
+
 Words are runs of letters and digits in lower case, so punctuation and line breaks
-do not matter. Null, empty and shorter texts hold no notice. The notices are a
+do not matter. Null and empty texts hold no notice. The notices are a
 parameter; their tables are a few kilobytes and travel with the task. Nothing is shuffled.
 """
 
@@ -35,6 +38,7 @@ NOTICES = {
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "All-Rights-Reserved": ["All rights reserved."],
 }
 
 WORDS = 5
@@ -46,11 +50,16 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
 
-def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all shingles end to end, their first word's number, and the first shingle of each text."""
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words end to end, and the first word of each text."""
     texts = Texts.of(column).lowered()
     starts, ends, first = texts.spans(_LETTER[texts.data])
-    hashes, whole = runs(texts.hashes(starts, ends), first, WORDS)
+    return texts.hashes(starts, ends), first
+
+
+def _shingles(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all shingles end to end, their first word's number, and the first shingle of each text."""
+    hashes, whole = runs(words, first, WORDS)
     at = np.flatnonzero(whole)
     return hashes[at], at - np.repeat(first[:-1], np.diff(first))[at], np.searchsorted(at, first)
 
@@ -60,12 +69,18 @@ class NoticeIndex:
 
     def __init__(self, notices: Mapping[str, list[str]]):
         self.names = [name for name, texts in notices.items() for _ in texts]
-        hashes, _, first = _shingles(pa.array([t for texts in notices.values() for t in texts]))
+        words, bounds = _words(pa.array([t for texts in notices.values() for t in texts], pa.string()))
+        hashes, _, first = _shingles(words, bounds)
         self.sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
         self.groups: dict[int, list[int]] = {}
         for i, shingles in enumerate(self.sets):
             if len(shingles):
                 self.groups.setdefault(1 << (len(shingles) - 1).bit_length(), []).append(i)
+        # Notices too short for a shingle, by their number of words: the hash of all their words, and their number.
+        self.short: dict[int, list[tuple[np.uint64, int]]] = {}
+        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            if 0 < b - a < WORDS:
+                self.short.setdefault(int(b - a), []).append((runs(words[a:b], np.array([0, b - a]), int(b - a))[0][0], i))
         # For each window length and band: which leading 16 bits of a minimum any notice has.
         self.tables = {}
         for length, members in self.groups.items():
@@ -91,11 +106,10 @@ class NoticeIndex:
 
     def scan(self, column: pa.Array) -> list[list[tuple[int, str]]]:
         """Per text: first word and name of each notice found, in order."""
-        hashes, words, first = _shingles(column)
+        all_words, bounds = _words(column)
+        hashes, words, first = _shingles(all_words, bounds)
         found: list[set[tuple[int, str]]] = [set() for _ in range(len(column))]
-        if not len(hashes):
-            return [[] for _ in found]
-        for length, members in self.groups.items():
+        for length, members in self.groups.items() if len(hashes) else ():
             starts, _, size = self._windows(hashes, length)
             for start in starts:
                 # A window may run over the end of a text: each text in it is looked at by itself.
@@ -107,7 +121,19 @@ class NoticeIndex:
                         if len(np.unique(hashes[a:b][inside])) >= CONTAINED * len(self.sets[i]):
                             found[text].add((int(words[a + np.argmax(inside)]), self.names[i]))
                     text += 1
-        return [self._merged(sorted(x)) for x in found]
+        exact = self._exact(all_words, bounds)
+        return [sorted({*self._merged(sorted(x)), *exact.get(text, ())}) for text, x in enumerate(found)]
+
+    def _exact(self, words: np.ndarray, bounds: np.ndarray) -> dict[int, list[tuple[int, str]]]:
+        """First word and name of each short notice, by text."""
+        found: dict[int, list[tuple[int, str]]] = {}
+        for length, members in self.short.items():
+            hashes, whole = runs(words, bounds, length)
+            for value, i in members:
+                for at in np.flatnonzero((hashes == value) & whole):
+                    text = int(np.searchsorted(bounds, at, side="right")) - 1
+                    found.setdefault(text, []).append((int(at - bounds[text]), self.names[i]))
+        return found
 
     @staticmethod
     def _merged(found: list[tuple[int, str]]) -> list[tuple[int, str]]:

@@ -104,3 +104,11 @@ def test_licenses_are_found_anywhere(spark):
              ("Released under the MIT License.", "licensed under the Apache License\nVersion 2.0", "This work is licensed under the GNU General Public License, version 3.", "nothing here")]
     got = {r.doc_id: r.licenses for r in scan_licenses(frame(spark, list(enumerate([*texts, None, "", "MIT"])))).collect()}
     assert [got[i] for i in range(len(got))] == [["MIT"], ["Apache-2.0"], ["GPL-3.0"], []] * 3 + [[], [], []]
+
+
+def test_short_notices_are_found_word_for_word(spark):
+    texts = ["All rights reserved.", "a b c d e f ALL RIGHTS\nRESERVED! All rights reserved", "all rights are reserved", "all rights", "reserved", "b Licence X c"]
+    got = {r.doc_id: r.notices for r in scan_licenses(frame(spark, list(enumerate(texts)))).collect()}
+    assert [got[i] for i in range(len(got))] == [["All-Rights-Reserved:0"], ["All-Rights-Reserved:6", "All-Rights-Reserved:9"], [], [], [], []]
+    own = scan_licenses(frame(spark, list(enumerate(texts))), {"X": ["Licence X", "?"]}).where("n_notices > 0").collect()
+    assert [(r.doc_id, r.notices) for r in own] == [(5, ["X:1"])]
