@@ -14,6 +14,8 @@ only suffixes that matter are sorted:
    task sorts what follows and what precedes its anchors: two suffix arrays, built by
    deep-shallow sorting. Multikey quicksort orders them to a shallow depth, and blind
    tries order the groups that still have a long prefix in common.
+   An anchor that stands in very many places would bring all its surroundings to one
+   task. Its windows are dealt out instead, each by its own hash and once for each slice.
 4. Two windows are equal if they are in the same class of both arrays, cut at the
    lengths that lie behind and before the anchor. Each class knows its smallest document.
 
@@ -53,6 +55,9 @@ PROBES = (0, 21)
 BROADCAST_ROWS = 1_000_000
 """Ids (8 bytes each) that are broadcast at most; above it Spark joins by shuffling."""
 
+COMMON_ROWS = 5000
+"""Places of an anchor from which on its windows are dealt out one by one."""
+
 TASK_ROWS = 100_000
 """Anchors sorted at once. A larger group of equal anchors is worked through in parts, by document."""
 
@@ -68,11 +73,11 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (width - done)], values[width - done:]) if width > done else values
 
 
-def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of all anchors. Ties in a window are all anchors."""
+def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of all anchors, and the anchor's hash for the window at each position (0 for none). Ties in a window are all anchors."""
     size = int(texts.bounds[-1])
     if size < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     words = np.ndarray(shape=(size + 1,), dtype="<u8", buffer=texts.data, strides=(1,))
     count = size - RUN + 1
     hashes = words[:count] * np.uint64(0x9E3779B97F4A7C15)
@@ -91,7 +96,7 @@ def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     least[~whole] = 0
     edge = np.zeros(REACH, np.uint64)
     chosen = np.flatnonzero((_sliding(np.concatenate([edge, least, edge]), REACH + 1, np.maximum) == hashes) & (hashes != 0))
-    return chosen, hashes[chosen]
+    return chosen, hashes[chosen], least
 
 
 def blind_trie_order(strings: list[bytes]) -> list[int]:
@@ -206,13 +211,23 @@ def repeated_spans(docs: np.ndarray, at: np.ndarray, before: np.ndarray, after:
     return docs[hit], at[hit] + start[hit], at[hit] + end[hit]
 
 
-def _bits(shared: DataFrame) -> np.ndarray:
-    """The anchors' bits, gathered as a table of fixed size."""
+def _bits(shared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of all shared anchors and of the common ones among them, gathered as tables of fixed size."""
     places = ", ".join(f"struct(cast(shiftrightunsigned(anchor, {p + 6}) & {BIT_WORDS - 1} as int) as word, cast(shiftrightunsigned(anchor, {p}) & 63 as int) as bit)" for p in PROBES)
-    words = shared.select(F.expr(f"inline(array({places}))")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-    out = np.zeros(BIT_WORDS, np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out.view(np.uint64)
+    bit = F.expr("shiftleft(1L, bit)")
+    words = shared.select((F.col("places") > COMMON_ROWS).alias("common"), F.expr(f"inline(array({places}))")) \
+        .groupBy("word").agg(F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("common"), bit).otherwise(F.lit(0).cast("long"))).alias("common")).toArrow()
+    out = np.zeros((2, BIT_WORDS), np.int64)
+    for row, name in enumerate(("bits", "common")):
+        out[row, words["word"].to_numpy()] = words[name].to_numpy()
+    return out[0].view(np.uint64), out[1].view(np.uint64)
+
+
+def _in_bits(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    held = np.ones(len(hashes), bool)
+    for probe in PROBES:
+        held &= (bits[(hashes >> np.uint64(probe + 6)) & np.uint64(BIT_WORDS - 1)] >> ((hashes >> np.uint64(probe)) & np.uint64(63))) & np.uint64(1) == 1
+    return held
 
 
 def _broadcast_if_small(ids: DataFrame) -> DataFrame:
@@ -224,21 +239,22 @@ def _shared_anchors(texts: DataFrame) -> DataFrame:
 
     Each task first reduces equal anchors to one row, so that a common passage is not
     dealt out once for each document. ``more`` is how far the largest id lies from the
-    smallest; it is nearly always 0, which takes no room in a shuffle.
+    smallest, and ``again`` how often the anchor comes after the first time; both are
+    nearly always 0, which takes no room in a shuffle.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
             text = Texts.of(batch.column("text"))
-            at, hashes = anchors(text)
+            at, hashes, _ = anchors(text)
             doc = batch.column("doc").to_numpy()[np.searchsorted(text.bounds, at, side="right") - 1]
             order = np.lexsort((doc, hashes))
             hashes, doc = hashes[order] & KEY_BITS, doc[order]
             first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(at) else at
             last = np.append(first[1:], len(at))[:len(first)] - 1
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(doc[first]), pa.array(doc[last] - doc[first])], ["anchor", "doc", "more"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(doc[first]), pa.array(doc[last] - doc[first]), pa.array(last - first)], ["anchor", "doc", "more", "again"])
 
-    rows = texts.mapInArrow(find, "anchor long, doc long, more long").repartition("anchor")
-    return rows.groupBy("anchor").agg(F.min("doc").alias("least"), F.max(F.col("doc") + F.col("more")).alias("most")).where("least < most")
+    rows = texts.mapInArrow(find, "anchor long, doc long, more long, again long").repartition("anchor")
+    return rows.groupBy("anchor").agg(F.min("doc").alias("least"), F.max(F.col("doc") + F.col("more")).alias("most"), F.sum(F.col("again") + 1).alias("places")).where("least < most")
 
 
 def settled(docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -250,9 +266,12 @@ def settled(docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def _surroundings(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+def _surroundings(texts: DataFrame, bits: np.ndarray, common: np.ndarray) -> DataFrame:
     """Anchors that several documents may have, with the bytes around them.
 
+    Rows with an empty ``around`` are windows whose anchor is common: ``anchor`` is the hash of
+    the whole window, which starts at ``at``. Of equal windows in a slice only those of the smallest document are left.
+
     Rows without such bytes are spans that are known to go: ``before`` and ``after`` count from
     ``at`` as in the others. They need no partner, so they are dealt out by document.
     """
@@ -261,10 +280,8 @@ def _surroundings(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
             text = Texts.of(batch.column("text"))
-            at, hashes = anchors(text)
-            held = np.ones(len(at), bool)
-            for probe in PROBES:
-                held &= (bits[(hashes >> np.uint64(probe + 6)) & np.uint64(BIT_WORDS - 1)] >> ((hashes >> np.uint64(probe)) & np.uint64(63))) & np.uint64(1) == 1
+            at, hashes, least = anchors(text)
+            held = _in_bits(hashes, bits) & ~_in_bits(hashes, common)
             at, hashes = at[held], hashes[held]
             number = np.searchsorted(text.bounds, at, side="right") - 1
             begin, end = text.bounds[number], text.bounds[number + 1]
@@ -280,14 +297,27 @@ def _surroundings(texts: DataFrame, bits: np.ndarray) -> DataFrame:
                 [*(pa.array(x[left]) for x in (hashes.view(np.int64), doc, at - begin, before, after)),
                  pa.Array.from_buffers(pa.binary(), np.count_nonzero(left), [None, offsets, pa.py_buffer(around[left].tobytes())])], names)
 
-            # Overlapping spans of one text become one; both their starts and their ends ascend.
-            starts, ends, number = (at - before)[gone], (at + after)[gone], number[gone]
-            first = np.flatnonzero(np.concatenate([[True], (starts[1:] > ends[:-1]) | (number[1:] != number[:-1])])[:len(starts)])
-            last = np.append(first[1:], len(starts))[:len(first)] - 1
-            doc, base = batch.column("doc").to_numpy()[number[first]], text.bounds[number[first]]
+            yield known((at - before)[gone], (at + after)[gone], number[gone], batch, text)
+
+            at = np.flatnonzero(least)
+            at = at[_in_bits(least[at], common)]
+            number = np.searchsorted(text.bounds, at, side="right") - 1
+            doc, windows = batch.column("doc").to_numpy()[number], text.hashes(at, at + LENGTH)
+            gone = settled(doc, windows)
+            left, none = ~gone, np.zeros(np.count_nonzero(~gone), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (mix(doc.astype(np.uint64)).view(np.int64), doc, starts[first] - base, np.zeros(len(first), np.int64), ends[last] - starts[first])),
-                 pa.nulls(len(first), pa.binary())], names)
+                [*map(pa.array, (windows[left].view(np.int64), doc[left], (at - text.bounds[number])[left], none, none + LENGTH)), pa.array([b""] * len(none), pa.binary())], names)
+            yield known(at[gone], at[gone] + LENGTH, number[gone], batch, text)
+
+    def known(starts: np.ndarray, ends: np.ndarray, number: np.ndarray, batch: pa.RecordBatch, text: Texts) -> pa.RecordBatch:
+        """Overlapping spans of one text become one; both their starts and their ends ascend."""
+        first = np.flatnonzero(np.concatenate([[True], (starts[1:] > ends[:-1]) | (number[1:] != number[:-1])])[:len(starts)])
+        last = np.append(first[1:], len(starts))[:len(first)] - 1
+        doc, base = batch.column("doc").to_numpy()[number[first]], text.bounds[number[first]]
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, (mix(doc.astype(np.uint64)).view(np.int64), doc, starts[first] - base, np.zeros(len(first), np.int64), ends[last] - starts[first])),
+             pa.nulls(len(first), pa.binary())], names)
+
     return texts.mapInArrow(find, "anchor long, doc long, at long, before long, after long, around binary")
 
 
@@ -304,12 +334,28 @@ def _sorted_spans(surroundings: DataFrame) -> DataFrame:
             firsts = {key: i for i, key in reversed(list(enumerate(zip(*(rows[c].to_pylist() for c in ("around", "before", "after"))))))}
             return rows.take(sorted(firsts.values()))
 
-        held, fresh = None, 0
+        def first_documents(rows: pa.Table, window: int | None, least: int) -> np.ndarray:
+            """The first document that has each row's window. ``window`` and ``least`` are the last window of the rows before and its first document."""
+            windows, docs = rows["anchor"].to_numpy(), rows["doc"].to_numpy()
+            fresh = np.flatnonzero(np.concatenate([[True], windows[1:] != windows[:-1]]))
+            firsts = docs[fresh]
+            if windows[0] == window:
+                firsts[0] = least
+            return np.repeat(firsts, np.diff(np.append(fresh, len(docs))))
+
+        held, fresh, window, least = None, 0, None, 0
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             gone = rows.filter(pc.is_null(rows["around"]))
             yield from pa.table({"doc": gone["doc"], "start": gone["at"], "end": pc.add(gone["at"], gone["after"])}).to_batches()
             rows = rows.filter(pc.is_valid(rows["around"]))
+            single = pc.equal(pc.binary_length(rows["around"]), 0)
+            windows, rows = rows.filter(single), rows.filter(pc.invert(single))
+            if len(windows):
+                firsts = first_documents(windows, window, least)
+                window, least = windows["anchor"][-1].as_py(), firsts[-1]
+                gone = windows.filter(pa.array(firsts < windows["doc"].to_numpy()))
+                yield from pa.table({"doc": gone["doc"], "start": gone["at"], "end": pc.add(gone["at"], gone["after"])}).to_batches()
             if not len(rows):
                 continue
             held, fresh = rows if held is None else pa.concat_tables([held, rows]), fresh + len(rows)
@@ -329,7 +375,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     copies = digests.join(digests.groupBy("digest").agg(F.min("doc").alias("first")), "digest").where("doc > first").select("doc", F.lit(True).alias("copied"))
     small = _broadcast_if_small(materialize(copies.distinct()))
     unique = docs.join(small, "doc", "left_anti")
-    spans = _sorted_spans(_surroundings(unique, _bits(_shared_anchors(unique))))
+    spans = _sorted_spans(_surroundings(unique, *_bits(_shared_anchors(unique))))
     spans = materialize(spans.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,9 +41,10 @@ def test_benchmark_hits_match_every_window(spark, sizes):
     assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in got.collect()} == plain.benchmark_hits(docs, items)
 
 
-@pytest.mark.parametrize("rows", [100_000, 30])
-def test_repeated_passages_match_every_start(spark, monkeypatch, rows):
+@pytest.mark.parametrize("rows, common", [(100_000, 5000), (30, 5000), (30, 12), (100_000, 0)])
+def test_repeated_passages_match_every_start(spark, monkeypatch, rows, common):
     monkeypatch.setattr(repeated_passages, "TASK_ROWS", rows)
+    monkeypatch.setattr(repeated_passages, "COMMON_ROWS", common)
     rng = random.Random(4)
     passages = [sentence(rng, 40) for _ in range(6)]
     docs = []
@@ -55,6 +56,18 @@ def test_repeated_passages_match_every_start(spark, monkeypatch, rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == plain.without_repeats(docs)
 
 
+def test_a_common_passage_is_not_dealt_to_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMMON_ROWS", 50)
+    rng = random.Random(8)
+    noise = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(60))
+    docs = [(i, noise() + "a short passage that stands in each of these documents" + noise()) for i in range(600)]
+    texts = frame(spark, docs, "doc long, text string")
+    dealt = repeated_passages._surroundings(texts, *repeated_passages._bits(repeated_passages._shared_anchors(texts)))
+    assert dealt.where("around is not null").groupBy("anchor").count().agg(F.max("count")).first()[0] <= 50
+    got = repeated_passages.remove_repeated_passages(frame(spark, docs)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == plain.without_repeats(docs)
+
+
 def test_deep_shallow_order_sorts():
     rng = random.Random(2)
     rows = [b"x" * rng.choice([0, 30]) + bytes(rng.choice(b"ab") for _ in range(40)) for _ in range(400)]
