@@ -1,6 +1,6 @@
 """Quality classifier by co-training: two views of a document teach each other.
 
-One classifier sees only what the text says (hashed word forms), the other only what
+One classifier sees only what the text says (hashed words, word pairs and word forms), the other only what
 is known about the page (source, language, length, layout). Both start from the
 labelled documents. In each round either one labels the pool documents it is surest
 about, and the other learns from them too. In the end both are calibrated on
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duet.llm.text import Texts, WHITESPACE, slices
+from duet.llm.text import Texts, WHITESPACE, runs, slices
 from duet.session import materialize
 
 LABELLED_ROWS = 4000
@@ -33,7 +33,13 @@ ROUNDS = 5
 TAUGHT = 0.05
 """Share of the pool that each model labels for the other in a round, split as the classes are."""
 
-TEXT_SIZE = 512
+FORM_SIZE = 256
+"""Slots each for hashed word beginnings and endings."""
+
+WORD_SIZE = 512
+"""Slots each for hashed whole words and pairs of neighbouring words."""
+
+TEXT_SIZE = 2 * FORM_SIZE + 2 * WORD_SIZE
 PAGE_SIZE = 48
 SHORT_WORDS = 20
 """Texts of about this length count half: a few words say little about the whole."""
@@ -44,15 +50,18 @@ GOOD_KEPT = 0.99
 
 
 def text_view(column: pa.Array) -> np.ndarray:
-    """Shares of hashed word beginnings and endings, and of words that repeat one of the four before, one row per text."""
+    """Shares of hashed word beginnings and endings, words and word pairs, and of words that repeat one of the four before, one row per text."""
     texts = Texts.of(column)
     starts, ends, first = texts.words()
     row = np.repeat(np.arange(len(column)), np.diff(first)) * TEXT_SIZE
-    out = np.zeros(len(column) * TEXT_SIZE)
-    for a, b, half in ((starts, np.minimum(starts + 2, ends), 0), (np.maximum(ends - 2, starts), ends, 1)):
-        place = (texts.hashes(a, b) >> np.uint64(40)).astype(np.int64) % (TEXT_SIZE // 2) + half * (TEXT_SIZE // 2)
-        out += np.bincount(row + place, minlength=len(out))
     hashes, again = texts.hashes(starts, ends), np.zeros(len(starts), bool)
+    pairs, whole = runs(hashes, first, 2)
+    out = np.zeros(len(column) * TEXT_SIZE)
+    base = 0
+    for values, at, size in ((texts.hashes(starts, np.minimum(starts + 2, ends)), row, FORM_SIZE), (texts.hashes(np.maximum(ends - 2, starts), ends), row, FORM_SIZE),
+                             (hashes, row, WORD_SIZE), (pairs[whole], row[whole], WORD_SIZE)):
+        out += np.bincount(at + base + (values >> np.uint64(40)).astype(np.int64) % size, minlength=len(out))
+        base += size
     for back in range(1, 5):
         again[back:] |= (hashes[back:] == hashes[:-back]) & (row[back:] == row[:-back])
     repeated = np.bincount(row // TEXT_SIZE, weights=again, minlength=len(column))
@@ -91,7 +100,10 @@ class LogisticModel:
         for _ in range(steps):
             p = 1 / (1 + np.exp(-np.clip(x @ self.w, -30, 30)))
             curve = (x * (weight * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + np.diag(penalty)
-            self.w -= np.linalg.solve(curve, x.T @ (weight * (p - labels)) + penalty * self.w)
+            change = np.linalg.solve(curve, x.T @ (weight * (p - labels)) + penalty * self.w)
+            self.w -= change
+            if np.abs(change).max() < 1e-6:
+                break
 
     def odds(self, rows: np.ndarray) -> np.ndarray:
         """Log odds of being good."""

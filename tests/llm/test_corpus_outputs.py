@@ -118,3 +118,13 @@ def test_pipeline_stages_keep_the_columns(spark, definition, tmp_path):
         left.append({r.doc_id for r in table.select("doc_id").collect()})
     assert left[0] == {*range(62)} and left[1] == {*range(60)} and left[2] == {*range(60)} - {5} and left[3] <= left[2]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left[3]
+
+
+def test_vocabulary_alone_tells_quality(spark):
+    # Made-up words: both kinds begin and end alike and differ only in the middle.
+    rng = random.Random(9)
+    words = [[f"st{middle}{i % 10}{i // 10}er" for i in range(40)] for middle in "ag"]
+    docs = [(i, " ".join(rng.choice(words[i % 2]) for _ in range(60)), "web", "en") for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    got = quality_cotraining.classify_documents(frame(spark, docs, "doc_id long, text string, source string, lang string"), labels).where("doc_id >= 300").collect()
+    assert len(got) == 300 and np.mean([(r.text_odds > 0) == (r.doc_id % 2 == 1) for r in got]) > 0.95
