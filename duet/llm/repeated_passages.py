@@ -12,7 +12,7 @@ only suffixes that matter are sorted:
    many documents share is dealt out once for each slice and not for each document.
    The other anchors' surroundings are dealt out by the anchor's hash, and each
    task sorts what follows and what precedes its anchors: two suffix arrays, built by
-   deep-shallow sorting. Multikey quicksort orders them to a shallow depth, and blind
+   deep-shallow sorting. Sorts by eight bytes at a time order them to a shallow depth, and blind
    tries order the groups that still have a long prefix in common.
    An anchor that stands in very many places would bring all its surroundings to one
    task. Its windows are dealt out instead, each by its own hash and once for each slice.
@@ -41,7 +41,7 @@ REACH = LENGTH - RUN
 """Bytes before an anchor that any window around it can cover."""
 
 SHALLOW_WORDS = 4
-"""Depth of the multikey quicksort, in words of eight bytes; an anchor's own run takes the first 20 bytes."""
+"""Depth of the shallow sorts, in words of eight bytes; an anchor's own run takes the first 20 bytes."""
 
 BIT_WORDS = 1 << 20
 """64-bit words in the set of shared anchors (8 MB), whatever the size of the corpus."""
