@@ -44,7 +44,7 @@ from duet.session import materialize, shared_path
 FIRST_VOCABULARY, SECOND_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 RANGE_BYTES = 64 << 10
 BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 """Distinct words that a task remembers before it starts afresh."""
 FAN_IN = 16
 """Fragments joined by one task at each level of the tree."""
@@ -67,26 +67,14 @@ def _cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-@dataclass
-class Word:
-    """The tokens of a word with the offsets where they end, and its groups."""
-    ids: tuple[list[int], list[int]]
-    ends: tuple[list[int], list[int]]
-    groups: list[Group]
-
-
-def groups_of(ids: tuple[list[int], list[int]], ends: tuple[list[int], list[int]]) -> tuple[list[Group], Group]:
-    """Groups closed by an offset where tokens of both sides end, and the tokens after the last such offset."""
-    closed, at = [], [0, 0]
-    for end in sorted(set(ends[0]).intersection(ends[1])):
-        to = [int(np.searchsorted(e, end, side="right")) for e in ends]
-        closed.append(tuple(tuple(i[a:b]) for i, a, b in zip(ids, at, to)))
-        at = to
-    return closed, tuple(tuple(i[a:]) for i, a in zip(ids, at))
+def _numbered(ends: tuple[np.ndarray, np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The group of each token on both sides, counted from 0, and the offsets that close the groups."""
+    closing = np.intersect1d(*ends, assume_unique=True)
+    return [np.searchsorted(closing, e) for e in ends], closing
 
 
 class TokenizerPair:
-    """Encodes words with a byte-level tokenizer (JSON) and a sentencepiece model, and remembers them."""
+    """Encodes words with a byte-level tokenizer (JSON) and a sentencepiece model."""
 
     def __init__(self, first: str, second: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
@@ -97,35 +85,81 @@ class TokenizerPair:
         # Byte-level vocabularies write a byte as itself where that is printable, and as a letter from U+0100 on elsewhere.
         printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         byte = {chr(b): b for b in printed} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in printed)}
-        self.first_bytes = {i: bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode() for token, i in self.first.get_vocab().items()}
-        model = self.second
-        self.second_bytes = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
-        self.known: dict[int, Word | None] = {}
+        model, names = self.second, [self.first.id_to_token(i) for i in range(self.first.get_vocab_size())]
+        self.spelling = ([bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode() for name in names],
+                         [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())])
+        self.lengths = [np.array([len(x) for x in side]) for side in self.spelling]
+
+    def encode(self, words: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Ids of both sides, the offset in the joined words where each token ends, tokens per word, and which words the tokens spell.
 
-    def _align(self, words: list[bytes]) -> Iterator[Word | None]:
+        A word that either side alters has no tokens.
+        """
         texts = [w.decode() for w in words]
-        firsts = (e.ids for e in self.first.encode_batch(texts, add_special_tokens=False))
-        for word, a, b in zip(words, firsts, self.second.encode([t[1:] for t in texts], num_threads=1)):
-            spelled = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            if b"".join(spelled[0]) == word == b"".join(spelled[1]):
-                ends = tuple(np.cumsum([len(x) for x in side]).tolist() for side in spelled)
-                yield Word((a, b), ends, groups_of((a, b), ends)[0])
-            else:
-                yield None
-
-    def words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, list[Word | None]]:
-        """Where the words of ``texts`` begin, the number of each one's entry in the list, and the list of distinct words."""
+        # Without offsets, and some thousand words at once, the library needs little time and memory.
+        firsts = (self.first.encode_batch_fast(texts[i:i + 8192], add_special_tokens=False) for i in range(0, len(texts), 8192))
+        both = [e.ids for part in firsts for e in part], self.second.encode([t[1:] for t in texts], num_threads=1)
+        spelled = np.ones(len(words), bool)
+        for ids, spelling in zip(both, self.spelling):
+            spelled &= [b"".join([spelling[i] for i in own]) == word for own, word in zip(ids, words)]
+        sizes = np.array([len(w) for w in words], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        out_ids, out_ends, counts = [], [], []
+        for ids, lengths in zip(both, self.lengths):
+            many = np.fromiter(map(len, ids), np.int64, len(ids)) * spelled
+            flat = np.fromiter(chain.from_iterable(own for own, ok in zip(ids, spelled) if ok), np.int64, int(many.sum()))
+            ends, first = np.cumsum(lengths[flat]), np.cumsum(many) - many
+            before = np.concatenate([[0], ends])[first]  # bytes of the tokens of all words before
+            out_ids.append(flat)
+            out_ends.append(ends + np.repeat(starts - before, many))
+            counts.append(many)
+        return out_ids, out_ends, counts, spelled
+
+
+class WordAlignments:
+    """Alignments of the distinct words seen so far: sums, links and groups as text, by the words' hashes."""
+
+    def __init__(self, pair: TokenizerPair):
+        self.pair = pair
+        # What stands for a token in the text of its groups: with the mark that follows inside a side, and at its end.
+        self.names = [[np.array([f"{i}{mark}" for i in range(len(side))], object) for mark in marks] for side, marks in zip(pair.spelling, (",|", ",;"))]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.written = {}, []
+        self.sums, self.spelled, self.links = np.zeros((0, 4), np.int64), np.zeros(0, bool), np.zeros(0, np.int64)
+
+    def _learn(self, keys: list[int], words: list[bytes]) -> None:
+        ids, ends, counts, spelled = self.pair.encode(words)
+        groups, closing = _numbered(ends)
+        sizes = [np.bincount(g, minlength=len(closing)) for g in groups]
+        partners = sizes[1][groups[0]]
+        at = np.repeat((np.cumsum(sizes[1]) - sizes[1])[groups[0]] - (np.cumsum(partners) - partners), partners) + np.arange(partners.sum())
+        links = np.repeat(ids[0], partners) << 32 | ids[1][at]
+        word_ends = np.cumsum([len(w) for w in words])
+        closed = np.searchsorted(closing, word_ends, side="right")
+        linked = np.concatenate([[0], np.cumsum(sizes[0] * sizes[1])])[closed]
+        parts = np.concatenate([np.where(np.append(g[1:] != g[:-1], True)[:len(g)], last[i], inner[i]) for i, g, (inner, last) in zip(ids, groups, self.names)])
+        order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
+        parts, stops = parts[order].tolist(), np.cumsum(counts[0] + counts[1]).tolist()
+        self.known.update(zip(keys, range(len(self.written), len(self.written) + len(keys))))
+        self.written += ["".join(parts[a:b]) for a, b in zip([0, *stops], stops)]
+        self.sums = np.concatenate([self.sums, np.stack([*counts, np.diff(closed, prepend=0), np.diff(linked, prepend=0)], axis=1)])
+        self.spelled, self.links = np.concatenate([self.spelled, spelled]), np.concatenate([self.links, links])
+
+    def find(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words of ``texts`` begin, and the row of each word in the alignments."""
         starts = _cuts(texts)
         ends = np.append(starts[1:], texts.bounds[-1])
         codes, keys = pd.factorize(texts.hashes(starts, ends))
         keys = keys.tolist()
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self._forget()
         if new := [i for i, key in enumerate(keys) if key not in self.known]:
             place = np.zeros(len(keys), np.int64)
             place[codes[::-1]] = np.arange(len(codes))[::-1]
-            self.known.update(zip([keys[i] for i in new], self._align([texts.data[starts[p]:ends[p]].tobytes() for p in place[new]])))
-        return starts, codes, [self.known[key] for key in keys]
+            self._learn([keys[i] for i in new], [texts.data[starts[p]:ends[p]].tobytes() for p in place[new]])
+        return starts, np.array([self.known[key] for key in keys], np.int64)[codes]
 
 
 def _pairs(groups: Iterable[Group]) -> list[int]:
@@ -147,32 +181,26 @@ _SUMS = ["n_a", "n_b", "n_groups", "n_links"]
 _ALIGNED = ", ".join(f"{c} long" for c in _SUMS) + ", groups_sha256 string, pairs array<long>, times array<int>, block long, block_pairs array<long>, block_docs array<int>"
 
 
-def _short_texts(pair: TokenizerPair, ids: pa.Array, column: pa.Array, block: int) -> pa.RecordBatch:
+def _short_texts(words: WordAlignments, ids: pa.Array, column: pa.Array, block: int) -> pa.RecordBatch:
     """Sums, digest and distinct links of each text. The first row also has the links of the whole block and how many texts hold each."""
     texts = _spaced(column)
-    starts, codes, words = pair.words(texts)
+    starts, found = words.find(texts)
     first = np.searchsorted(starts, texts.bounds)
-    sizes = np.diff(first)
-    own = np.repeat(np.arange(len(sizes)), sizes)
-    usable = np.bincount(own, np.array([w is None for w in words])[codes], len(sizes)) == 0
-    usable &= np.diff(texts.bounds) > 1
-    written = [_written(w.groups) if w else "" for w in words]
-    links = [_pairs(w.groups) if w else [] for w in words]
-    counts = np.array([(len(w.ids[0]), len(w.ids[1]), len(w.groups), len(x)) if w else (0, 0, 0, 0) for w, x in zip(words, links)], np.int64).reshape(-1, 4)
-    sums = [np.where(usable, np.bincount(own, counts[codes, i], len(sizes)), 0).astype(np.int64) for i in range(4)]
-    digests = [hashlib.sha256(";".join([written[c] for c in codes[a:b].tolist()]).encode()).hexdigest() if ok else "" for ok, a, b in zip(usable, first[:-1], first[1:])]
-    # Links of all words, as numbers of the block's distinct links; sorting text and link together counts them.
-    lengths = counts[:, 3]
-    distinct, numbers = np.unique(np.fromiter(chain.from_iterable(links), np.int64, int(lengths.sum())), return_inverse=True)
-    kept = usable[own]
-    codes, own = codes[kept], own[kept]
-    many = lengths[codes]
-    inside = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    linked = numbers[np.repeat((np.cumsum(lengths) - lengths)[codes], many) + inside]
-    found, times = np.unique(np.repeat(own, many) * max(len(distinct), 1) + linked, return_counts=True)
-    text, link = np.divmod(found, max(len(distinct), 1))
-    bounds = pa.array(np.searchsorted(text, np.arange(len(sizes) + 1)).astype(np.int32))
-    return _rows(ids, sums, digests, pa.ListArray.from_arrays(bounds, pa.array(distinct[link])), pa.ListArray.from_arrays(bounds, pa.array(times.astype(np.int32))),
+    usable = (np.diff(texts.bounds) > 1) & np.logical_and.reduceat(words.spelled[found], first[:-1])
+    own = np.repeat(np.arange(len(usable)), np.diff(first))
+    sums = np.where(usable[:, None], np.add.reduceat(words.sums[found], first[:-1]), 0)
+    digests = [hashlib.sha256("".join([words.written[w] for w in found[a:b].tolist()])[:-1].encode()).hexdigest() if ok else "" for ok, a, b in zip(usable, first[:-1], first[1:])]
+    # The links of all words as numbers of the block's distinct links. Sorting texts and links together counts them.
+    distinct_words, found = np.unique(found[usable[own]], return_inverse=True)
+    own, many = own[usable[own]], words.sums[distinct_words, 3]
+    inside = lambda sizes: np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    before = np.cumsum(words.sums[:, 3]) - words.sums[:, 3]
+    distinct, numbers = np.unique(words.links[np.repeat(before[distinct_words], many) + inside(many)], return_inverse=True)
+    linked = numbers[np.repeat((np.cumsum(many) - many)[found], many[found]) + inside(many[found])]
+    held, times = np.unique(np.repeat(own, many[found]) * max(len(distinct), 1) + linked, return_counts=True)
+    text, link = np.divmod(held, max(len(distinct), 1))
+    bounds = pa.array(np.searchsorted(text, np.arange(len(usable) + 1)).astype(np.int32))
+    return _rows(ids, list(sums.T), digests, pa.ListArray.from_arrays(bounds, pa.array(distinct[link])), pa.ListArray.from_arrays(bounds, pa.array(times.astype(np.int32))),
                  block, distinct, np.bincount(link, minlength=len(distinct)))
 
 
@@ -242,17 +270,15 @@ def _long_texts(docs: DataFrame, vocabularies: tuple[str, bytes], kind: str, ran
         for row in (row for batch in batches for row in batch.to_pylist()):
             part = row["part"]
             texts = Texts(np.frombuffer(part + bytes(8), np.uint8), np.array([0, len(part)]))
-            starts, codes, words = pair.words(texts)
-            spelled = all(words)
-            ids, ends = ([], []), ([], [])
-            for start, code in zip(starts.tolist(), codes.tolist()) if spelled else ():
-                for side in (0, 1):
-                    inside = [(i, e + start) for i, e in zip(words[code].ids[side], words[code].ends[side]) if row["skip"] < e + start <= row["stop"]]
-                    ids[side].extend(i for i, _ in inside)
-                    ends[side].extend(e for _, e in inside)
-            closed, tail = groups_of(ids, ends)
+            starts = _cuts(texts)
+            ids, ends, _, spelled = pair.encode([part[a:b] for a, b in zip(starts, [*starts[1:], len(part)])])
+            inside = [(row["skip"] < e) & (e <= row["stop"]) for e in ends]
+            numbers, closing = _numbered([e[i] for e, i in zip(ends, inside)])
+            # The groups of both sides, and last the tokens that no offset closes.
+            sides = [np.split(i[kept], np.searchsorted(n, np.arange(1, len(closing) + 1))) for i, kept, n in zip(ids, inside, numbers)]
+            *closed, tail = [(a.tolist(), b.tolist()) for a, b in zip(*sides)]
             head, groups = (closed[0], closed[1:]) if closed else (tail, [])
-            yield pa.RecordBatch.from_pylist([{"key": row["key"], "doc_id": row["doc_id"], "place": row["place"], "spelled": spelled, "groups": [as_row(g) for g in groups],
+            yield pa.RecordBatch.from_pylist([{"key": row["key"], "doc_id": row["doc_id"], "place": row["place"], "spelled": bool(spelled.all()), "groups": [as_row(g) for g in groups],
                                                "head": as_row(head), "closed": row["place"] if closed else -1, "tail": as_row(tail if closed else ((), ())), "joints": []}],
                                              pa.schema([("key", pa.int64()), ("doc_id", ids_type), ("place", pa.int64()), ("spelled", pa.bool_()), ("groups", pa.list_(group)), *list(schema)[2:]]))
 
@@ -311,9 +337,9 @@ def aligned_texts(docs: DataFrame, vocabularies: tuple[str, bytes], range_bytes:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, block = TokenizerPair(*vocabularies), TaskContext.get().partitionId() << 32
+        words, block = WordAlignments(TokenizerPair(*vocabularies)), TaskContext.get().partitionId() << 32
         for batch in slices(batches, "text", BLOCK_BYTES):
-            yield _short_texts(pair, batch.column("doc_id"), batch.column("text"), block)
+            yield _short_texts(words, batch.column("doc_id"), batch.column("text"), block)
             block += 1
 
     docs = docs.select("doc_id", "text")
