@@ -55,11 +55,18 @@ def _unescape_role(role: Column) -> Column:
     return unescape(F.replace(F.replace(aside, F.lit("\\n"), F.lit("\n")), F.lit("<|"), F.lit("\\")))
 
 
-def _flattened(part: Column) -> Column:
-    shown = escape(part["text"])
-    for kind, mark in PLACEHOLDERS.items():
-        shown = F.when(part["kind"] == kind, F.lit(mark)).otherwise(shown)
-    return shown
+def _flattened(parts: Column) -> Column:
+    """The parts as one text. Neighbouring text parts are escaped together, so that they can't form a mark where they meet."""
+    def visit(seen: Column, part: Column) -> Column:
+        shown = F.lit(None).cast("string")
+        for kind, placeholder in PLACEHOLDERS.items():
+            shown = F.when(part["kind"] == kind, F.lit(placeholder)).otherwise(shown)
+        text = F.coalesce(part["text"], F.lit(""))
+        return F.struct(F.when(shown.isNull(), seen["done"]).otherwise(F.concat(seen["done"], escape(seen["text"]), shown)).alias("done"),
+                        F.when(shown.isNull(), F.concat(seen["text"], text)).otherwise(F.lit("")).alias("text"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(F.coalesce(parts, F.array().cast(PART_TYPE)), start, visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -71,7 +78,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
     """
     placed = lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), p["tokens"].alias("tokens"))
     flat = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.concat_ws("", F.transform("parts", _flattened)).alias("content"),
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), _flattened(F.col("parts")).alias("content"),
         F.transform(F.filter("parts", lambda p: p["kind"].isin(*PLACEHOLDERS)), placed).alias("attached"))
     flat = flat.withColumns({"shown": F.concat(F.lit(START), _escape_role(F.col("role")), F.lit("\n"), "content", F.lit(END)), "trained": F.col("role") == trained_role})
     chats = flat.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct(

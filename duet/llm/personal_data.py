@@ -6,7 +6,8 @@ addresses, IPv4 addresses, card numbers (Luhn), phone numbers, and beyond these
 credentials and account numbers that cue words and schemes announce.
 
 Null and empty texts have no spans. Positions are code points, the end exclusive.
-Spans of one kind never overlap. Repeated rows get the same result each.
+Spans of one kind never overlap. Where two could begin at one place, the longer counts.
+Repeated rows get the same result each. The time taken grows with a text's length, whatever is in it.
 """
 
 from __future__ import annotations
@@ -31,10 +32,12 @@ SCHEMES = ("http://", "https://", "ftp://", "ssh://")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBERS = re.compile(r"[\x20().+0-9-]+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+"""Looked for only where a number begins: what fails there fails at each of its digits."""
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IDENTIFIER = re.compile(r"[\x20]?[:=#]?[\x20]?[\"']?([A-Za-z0-9_-]*[0-9][A-Za-z0-9_-]*)")
+_BEFORE_IDENTIFIER = re.compile(r"[\x20]?[:=#]?[\x20]?[\"']?")
+_IDENTIFIER = re.compile(r"[A-Za-z0-9_-]*")
 _LOGIN = re.compile(r"[A-Za-z0-9._%+-]+(?::[^\s@/]*)?@(?=[A-Za-z0-9])")
 
 
@@ -76,7 +79,8 @@ def _numbers(text: str, start: int, end: int, spans: dict[str, list[tuple[int, i
 def personal_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """Spans of each kind, in order."""
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
-    numbers_end = mail_end = 0
+    numbers_end = mail_end = word_end = 0
+    last_digit = -1
     for last, anchor in _anchors().iter(text):
         if anchor == "digit":
             if last >= numbers_end:
@@ -91,11 +95,16 @@ def personal_spans(text: str) -> dict[str, list[tuple[int, int]]]:
             if start < last:
                 mail_end = domain.end()
                 spans["email"].append((start, mail_end))
-        else:
-            kind, pattern, group = ("account", _IDENTIFIER, 1) if anchor == "cue" else ("login", _LOGIN, 0)
-            found = pattern.match(text, last + 1)
-            if found and (kind == "login" or len(found[1]) >= 6) and (not spans[kind] or found.start(group) >= spans[kind][-1][1]):
-                spans[kind].append(found.span(group))
+        elif anchor == "cue":
+            start = _BEFORE_IDENTIFIER.match(text, last + 1).end()
+            if start >= word_end:  # several cues in one word share its end and its last digit
+                word_end = _IDENTIFIER.match(text, start).end()
+                last_digit = max(text.rfind(digit, start, word_end) for digit in "0123456789")
+            if last_digit >= start and word_end - start >= 6 and (not spans["account"] or start >= spans["account"][-1][1]):
+                spans["account"].append((start, word_end))
+        elif found := _LOGIN.match(text, last + 1):
+            if not spans["login"] or found.start() >= spans["login"][-1][1]:
+                spans["login"].append(found.span())
     return spans
 
 

@@ -15,7 +15,7 @@ only suffixes that matter are sorted:
    deep-shallow sorting. Sorts by eight bytes at a time order them to a shallow depth, and blind
    tries order the groups that still have a long prefix in common.
    An anchor that stands in very many places would bring all its surroundings to one
-   task. Its windows are dealt out instead, each by its own hash and once for each slice.
+   task. Its windows are dealt out instead, each by its own 128 bits of hash and once for each slice.
 4. Two windows are equal if they are in the same class of both arrays, cut at the
    lengths that lie behind and before the anchor. Each class knows its smallest document.
 
@@ -269,13 +269,13 @@ def settled(docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _surroundings(texts: DataFrame, bits: np.ndarray, common: np.ndarray) -> DataFrame:
     """Anchors that several documents may have, with the bytes around them.
 
-    Rows with an empty ``around`` are windows whose anchor is common: ``anchor`` is the hash of
-    the whole window, which starts at ``at``. Of equal windows in a slice only those of the smallest document are left.
+    Rows with an empty ``around`` are windows whose anchor is common: ``anchor`` and ``half`` are hashes of
+    the whole window, which starts at ``at``, and of its second half; both together tell windows apart. Of equal windows in a slice only those of the smallest document are left.
 
     Rows without such bytes are spans that are known to go: ``before`` and ``after`` count from
     ``at`` as in the others. They need no partner, so they are dealt out by document.
     """
-    names = ["anchor", "doc", "at", "before", "after", "around"]
+    names = ["anchor", "half", "doc", "at", "before", "after", "around"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
@@ -294,7 +294,7 @@ def _surroundings(texts: DataFrame, bits: np.ndarray, common: np.ndarray) -> Dat
             left = ~gone
             offsets = pa.py_buffer((np.arange(np.count_nonzero(left) + 1) * (REACH + LENGTH)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x[left]) for x in (hashes.view(np.int64), doc, at - begin, before, after)),
+                [*(pa.array(x[left]) for x in (hashes.view(np.int64), np.zeros(len(doc), np.int64), doc, at - begin, before, after)),
                  pa.Array.from_buffers(pa.binary(), np.count_nonzero(left), [None, offsets, pa.py_buffer(around[left].tobytes())])], names)
 
             yield known((at - before)[gone], (at + after)[gone], number[gone], batch, text)
@@ -302,11 +302,13 @@ def _surroundings(texts: DataFrame, bits: np.ndarray, common: np.ndarray) -> Dat
             at = np.flatnonzero(least)
             at = at[_in_bits(least[at], common)]
             number = np.searchsorted(text.bounds, at, side="right") - 1
-            doc, windows = batch.column("doc").to_numpy()[number], text.hashes(at, at + LENGTH)
-            gone = settled(doc, windows)
+            doc, half = batch.column("doc").to_numpy()[number], text.hashes(at + LENGTH // 2, at + LENGTH)
+            windows = mix(text.hashes(at, at + LENGTH // 2) ^ mix(half))
+            whole = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text.data, LENGTH)[at]) if len(at) else np.zeros((0, LENGTH), np.uint8)
+            gone = settled(doc, np.unique(whole.view(np.dtype((np.void, LENGTH))).ravel(), return_inverse=True)[1])
             left, none = ~gone, np.zeros(np.count_nonzero(~gone), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (windows[left].view(np.int64), doc[left], (at - text.bounds[number])[left], none, none + LENGTH)), pa.array([b""] * len(none), pa.binary())], names)
+                [*map(pa.array, (windows[left].view(np.int64), half[left].view(np.int64), doc[left], (at - text.bounds[number])[left], none, none + LENGTH)), pa.array([b""] * len(none), pa.binary())], names)
             yield known(at[gone], at[gone] + LENGTH, number[gone], batch, text)
 
     def known(starts: np.ndarray, ends: np.ndarray, number: np.ndarray, batch: pa.RecordBatch, text: Texts) -> pa.RecordBatch:
@@ -315,10 +317,10 @@ def _surroundings(texts: DataFrame, bits: np.ndarray, common: np.ndarray) -> Dat
         last = np.append(first[1:], len(starts))[:len(first)] - 1
         doc, base = batch.column("doc").to_numpy()[number[first]], text.bounds[number[first]]
         return pa.RecordBatch.from_arrays(
-            [*map(pa.array, (mix(doc.astype(np.uint64)).view(np.int64), doc, starts[first] - base, np.zeros(len(first), np.int64), ends[last] - starts[first])),
+            [*map(pa.array, (mix(doc.astype(np.uint64)).view(np.int64), np.zeros(len(doc), np.int64), doc, starts[first] - base, np.zeros(len(first), np.int64), ends[last] - starts[first])),
              pa.nulls(len(first), pa.binary())], names)
 
-    return texts.mapInArrow(find, "anchor long, doc long, at long, before long, after long, around binary")
+    return texts.mapInArrow(find, "anchor long, half long, doc long, at long, before long, after long, around binary")
 
 
 def _sorted_spans(surroundings: DataFrame) -> DataFrame:
@@ -334,12 +336,12 @@ def _sorted_spans(surroundings: DataFrame) -> DataFrame:
             firsts = {key: i for i, key in reversed(list(enumerate(zip(*(rows[c].to_pylist() for c in ("around", "before", "after"))))))}
             return rows.take(sorted(firsts.values()))
 
-        def first_documents(rows: pa.Table, window: int | None, least: int) -> np.ndarray:
+        def first_documents(rows: pa.Table, window: tuple[int, int] | None, least: int) -> np.ndarray:
             """The first document that has each row's window. ``window`` and ``least`` are the last window of the rows before and its first document."""
-            windows, docs = rows["anchor"].to_numpy(), rows["doc"].to_numpy()
-            fresh = np.flatnonzero(np.concatenate([[True], windows[1:] != windows[:-1]]))
+            windows, halves, docs = (rows[c].to_numpy() for c in ("anchor", "half", "doc"))
+            fresh = np.flatnonzero(np.concatenate([[True], (windows[1:] != windows[:-1]) | (halves[1:] != halves[:-1])]))
             firsts = docs[fresh]
-            if windows[0] == window:
+            if (windows[0], halves[0]) == window:
                 firsts[0] = least
             return np.repeat(firsts, np.diff(np.append(fresh, len(docs))))
 
@@ -353,7 +355,7 @@ def _sorted_spans(surroundings: DataFrame) -> DataFrame:
             windows, rows = rows.filter(single), rows.filter(pc.invert(single))
             if len(windows):
                 firsts = first_documents(windows, window, least)
-                window, least = windows["anchor"][-1].as_py(), firsts[-1]
+                window, least = (windows["anchor"][-1].as_py(), windows["half"][-1].as_py()), firsts[-1]
                 gone = windows.filter(pa.array(firsts < windows["doc"].to_numpy()))
                 yield from pa.table({"doc": gone["doc"], "start": gone["at"], "end": pc.add(gone["at"], gone["after"])}).to_batches()
             if not len(rows):
@@ -365,7 +367,7 @@ def _sorted_spans(surroundings: DataFrame) -> DataFrame:
         if fresh:
             yield spans(held)
 
-    return surroundings.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(search, "doc long, start long, end long")
+    return surroundings.repartition("anchor").sortWithinPartitions("anchor", "half", "doc").mapInArrow(search, "doc long, start long, end long")
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

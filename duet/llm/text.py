@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 """Text handled at once inside a task; bounds the working memory of every operator here."""
 
 LONG_SPAN = 4096

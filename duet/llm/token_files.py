@@ -35,7 +35,7 @@ END_ID = 2
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 VOCABULARY_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 """Distinct words that a Python worker remembers (about 40 bytes each) before it starts afresh."""
 
 

@@ -125,3 +125,16 @@ def test_short_notices_are_found_word_for_word(spark):
     assert [got[i] for i in range(len(got))] == [["All-Rights-Reserved:0"], ["All-Rights-Reserved:6", "All-Rights-Reserved:9"], [], [], [], []]
     own = scan_licenses(frame(spark, list(enumerate(texts))), {"X": ["Licence X", "?"]}).where("n_notices > 0").collect()
     assert [(r.doc_id, r.notices) for r in own] == [(5, ["X:1"])]
+
+
+def test_personal_data_in_linear_time():
+    # Made-up texts that would take hours if each digit or cue word were tried against all that follows.
+    from time import process_time
+    from duet.llm.personal_data import personal_spans as found
+    began = process_time()
+    million = 1_000_000
+    assert not any(found("7" * million).values()) and not found("1." * (million // 2) + "x")["email"]
+    assert found("token" * (million // 5) + "9")["account"] == [(5, million + 1)] and not found("token" * (million // 5))["account"]
+    for text in ("+1(" * (million // 3), "a@" * (million // 2), "http://a:" * (million // 9), "1 " * (million // 2), "a@" + "b" * million):
+        found(text)
+    assert process_time() - began < 60
