@@ -2,12 +2,13 @@
 
 One classifier sees only what the text says (hashed words, word pairs and word forms), the other only what
 is known about the page (source, language, length, layout). Both start from the
-labelled documents. In each round either one labels the pool documents it is surest
-about, and the other learns from them too. In the end both are calibrated on
-held-out labels and their log odds add up to the score of every document.
+labelled documents. In each round Spark scores every unlabelled document with both. Either
+model labels those it is surest about, and the other learns from them too. In the end both are
+calibrated on held-out labels and their log odds add up to the score of every document.
 
-The two small models are fitted on samples with documented bounds; all documents are
-scored, and the threshold is read from all labelled ones. Null and empty texts have no
+Only the labelled documents that the models start from are a sample, of documented size. The threshold is
+read from all labelled ones. Documents that a model can't tell apart, such as copies, are
+taught once. Ties go to the smallest id. Null and empty texts have no
 words and are scored by the page view alone. Null sources and languages are values of
 their own. Without labels of both kinds every score is null and all documents are kept.
 """
@@ -26,12 +27,11 @@ from duet.llm.text import Texts, WHITESPACE, runs, slices
 from duet.session import materialize
 
 LABELLED_ROWS = 4000
-POOL_ROWS = 4000
-"""Labelled and unlabelled documents that the two models are fitted on at most, chosen by a hash of their id."""
+"""Labelled documents that the two models are fitted on at most, chosen by a hash of their id."""
 
 ROUNDS = 5
-TAUGHT = 0.05
-"""Share of the pool that each model labels for the other in a round, split as the classes are."""
+TAUGHT = 200
+"""Documents that each model labels for the other in a round, split as the classes are: the surest of all."""
 
 FORM_SIZE = 256
 """Slots each for hashed word beginnings and endings."""
@@ -111,31 +111,28 @@ class LogisticModel:
 
 
 class CoTrained:
-    """The two models and the calibration of their log odds."""
+    """The two models, what they have learnt from, and the calibration of their log odds."""
 
-    def __init__(self, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pools: tuple[np.ndarray, np.ndarray]):
+    def __init__(self, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray):
         held = np.random.default_rng(0).permutation(len(labels)) % 4 == 0 if min(labels.sum(), (~labels).sum()) >= 8 else np.zeros(len(labels), bool)
-        known = [[view[~held]] for view in views]
-        taught = [[labels[~held]], [labels[~held]]]
-        free = np.ones(len(pools[0]), bool)
-        self.models = [LogisticModel(np.concatenate(known[v]), np.concatenate(taught[v])) for v in (0, 1)]
-        for _ in range(ROUNDS):
-            for teacher, pupil in ((0, 1), (1, 0)):
-                left = np.flatnonzero(free)
-                order = left[np.argsort(self.models[teacher].odds(pools[teacher][left]), kind="stable")]
-                each = int(TAUGHT * len(free))
-                bad, good = order[:int(each * (1 - labels.mean()))], order[len(order) - int(each * labels.mean()):]
-                if len(order) < each or not each:
-                    continue
-                chosen = np.concatenate([bad, good])
-                free[chosen] = False
-                known[pupil].append(pools[pupil][chosen])
-                taught[pupil].append(np.arange(len(chosen)) >= len(bad))
-            self.models = [LogisticModel(np.concatenate(known[v]), np.concatenate(taught[v])) for v in (0, 1)]
+        self.known = [[view[~held]] for view in views]
+        self.taught = [[labels[~held]], [labels[~held]]]
         check = held if held.any() else ~held
-        odds = np.column_stack([m.odds(v[check]) for m, v in zip(self.models, views)])
-        # One slope and shift for each view, so that both speak of the same probabilities.
-        self.scales = [LogisticModel(odds[:, [v]] / 10, labels[check], ridge=0.001) for v in (0, 1)]
+        self.check, self.good = ([view[check] for view in views], labels[check]), labels.mean()
+        self.fit()
+
+    def teach(self, pupil: int, view: np.ndarray, labels: np.ndarray) -> None:
+        self.known[pupil].append(view)
+        self.taught[pupil].append(labels)
+
+    def fit(self) -> None:
+        self.models = [LogisticModel(np.concatenate(self.known[v]), np.concatenate(self.taught[v])) for v in (0, 1)]
+
+    def calibrate(self) -> None:
+        """One slope and shift for each view, so that both speak of the same probabilities."""
+        views, labels = self.check
+        self.scales = [LogisticModel(m.odds(v)[:, None] / 10, labels, ridge=0.001) for m, v in zip(self.models, views)]
+        self.known = self.taught = self.check = None  # the tasks only need the models
 
     def scores(self, text: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Calibrated log odds by text, by page, and the probability of being good by both."""
@@ -150,12 +147,43 @@ def _views(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for batch in slices(batches, "text"):
             both = np.column_stack([text_view(batch.column("text")), page_view(batch.column("source"), batch.column("lang"), batch.column("text"))]).astype(np.float32)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array([x.tobytes() for x in both], pa.binary())], ["doc_id", "quality", "view"])
+
     got = rows.select("doc_id", "quality", "text", "source", "lang").mapInArrow(view, "doc_id long, quality int, view binary").collect()
     got.sort(key=lambda r: (r["doc_id"], r["view"]))
     both = np.frombuffer(b"".join(r["view"] for r in got), np.float32).reshape(-1, TEXT_SIZE + 1 + PAGE_SIZE).astype(float)
     return both, np.array([r["quality"] or 0 for r in got], bool)
 
 
+def _split(both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return both[:, :TEXT_SIZE + 1], both[:, TEXT_SIZE + 1:]
+
+
+def _exchange(model: CoTrained, docs: DataFrame, labels: DataFrame, taken: list[int]) -> None:
+    """One round: score all documents, and let each model label the surest that have no label for the other. ``taken`` gets their ids."""
+    models = model.models
+
+    def odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            views = text_view(batch.column("text")), page_view(batch.column("source"), batch.column("lang"), batch.column("text"))
+            # Rounded, so that equal views have equal odds wherever they are computed.
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(np.round(m.odds(v), 9)) for m, v in zip(models, views))], ["doc_id", "odds0", "odds1"])
+
+    # Labelled documents are left out afterwards, when only ids and odds have to be moved.
+    scored = materialize(docs.mapInArrow(odds, "doc_id long, odds0 double, odds1 double").join(labels.select("doc_id"), "doc_id", "left_anti"))
+    n_good = round(TAUGHT * model.good)
+    for teacher, pupil in ((0, 1), (1, 0)):
+        left = scored.where(~F.col("doc_id").isin(taken)) if taken else scored
+        distinct = left.groupBy(F.col(f"odds{teacher}").alias("odds")).agg(F.min("doc_id").alias("doc_id"))
+        good = {r.doc_id for r in distinct.where("odds > 0").orderBy(F.desc("odds"), "doc_id").limit(n_good).collect()}
+        bad = {r.doc_id for r in distinct.where("odds < 0").orderBy("odds", "doc_id").limit(TAUGHT - n_good).collect()}
+        if good or bad:
+            chosen = docs.sparkSession.createDataFrame([(i, int(i in good)) for i in sorted(good | bad)], "doc_id long, quality int")
+            views, labels = _views(docs.join(F.broadcast(chosen), "doc_id"))
+            model.teach(pupil, _split(views)[pupil], labels)
+            taken += good | bad
+    model.fit()
+
+
 def classify_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document; ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``, ``labels`` ``doc_id`` and ``quality``.
 
@@ -163,20 +191,18 @@ def classify_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", "lang")
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality is not null").dropDuplicates(["doc_id"])
-    ids = docs.select("doc_id").join(labels, "doc_id", "left")
+    ids = docs.select("doc_id").join(labels, "doc_id")
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
     # The rarer class counts most, so both get the same room in the sample.
-    chosen = [ids.where(part).orderBy(*order).limit(rows) for part, rows in (
-        ("quality > 0", LABELLED_ROWS // 2), ("quality <= 0", LABELLED_ROWS // 2), ("quality is null", POOL_ROWS))]
-    chosen = materialize(chosen[0].union(chosen[1]).union(chosen[2]).dropDuplicates(["doc_id"]))
-    sample = docs.join(F.broadcast(chosen), "doc_id")
-    known, quality = _views(sample.where("quality is not null"))
+    chosen = [ids.where(part).orderBy(*order).limit(LABELLED_ROWS // 2) for part in ("quality > 0", "quality <= 0")]
+    known, quality = _views(docs.join(F.broadcast(materialize(chosen[0].union(chosen[1]).dropDuplicates(["doc_id"]))), "doc_id"))
     if quality.all() or not quality.any():
         nothing = F.lit(None).cast("double")
         return docs.select("doc_id", nothing.alias("text_odds"), nothing.alias("page_odds"), nothing.alias("score"), F.lit(True).alias("kept"))
-    pool, _ = _views(sample.where("quality is null"))
-    split = lambda both: (both[:, :TEXT_SIZE + 1], both[:, TEXT_SIZE + 1:])
-    model = CoTrained(split(known), quality, split(pool))
+    model, taken = CoTrained(_split(known), quality), []
+    for _ in range(ROUNDS):
+        _exchange(model, docs, labels, taken)
+    model.calibrate()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

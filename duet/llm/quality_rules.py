@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duet.llm.text import Texts, WHITESPACE, mix, runs, slices
+from duet.llm.text import Texts, WHITESPACE, limit_batches, mix, runs, slices
 from duet.session import materialize
 
 LEAST_WORDS = 50
@@ -98,6 +98,7 @@ def rule_counts(column: pa.Array) -> dict[str, np.ndarray]:
 
 def rule_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row of counts per document."""
+    limit_batches(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,10 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
 """Text handled at once inside a task; bounds the working memory of every operator here."""
 
+BATCH_BYTES = 4 << 20
+"""Rows that Spark hands to a Python worker at once; both sides hold such a batch more than once."""
+
 LONG_SPAN = 4096
 """Spans of more bytes are hashed one by one instead of eight bytes a pass."""
 
@@ -118,8 +122,19 @@ def runs(hashes: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return mix(out), left >= k
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the size of Arrow batches to ``BATCH_BYTES``, unless it is lower already."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(spark.conf.get(limit).rstrip("bB")) <= BATCH_BYTES:
+        spark.conf.set(limit, str(BATCH_BYTES))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each has at most ``most`` bytes of text, or a single row."""
+    """Cut Arrow batches so that each has at most ``most`` bytes of text, or a single row.
+
+    After each batch the memory that its slices needed goes back to the system: Python workers live on
+    between tasks, and would otherwise keep the most that any of them ever took.
+    """
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
@@ -128,3 +143,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             end = max(at + 1, int(np.searchsorted(sizes, base + most, side="right")))
             yield batch.slice(at, end - at)
             at = end
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()

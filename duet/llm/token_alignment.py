@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from duet.llm.text import Texts, slices
+from duet.llm.text import Texts, limit_batches, slices
 from duet.session import materialize, shared_path
 
 FIRST_VOCABULARY, SECOND_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -334,6 +334,7 @@ def aligned_texts(docs: DataFrame, vocabularies: tuple[str, bytes], range_bytes:
 
     ``docs`` has ``doc_id`` and ``text``. Texts are aligned in blocks; the first row of a block has the links found in it.
     """
+    limit_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

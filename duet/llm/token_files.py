@@ -28,14 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duet.llm.text import LOWER, WHITESPACE, Texts, slices
+from duet.llm.text import LOWER, WHITESPACE, Texts, limit_batches, slices
 from duet.session import shared_path
 
 END_ID = 2
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 VOCABULARY_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 """Distinct words that a Python worker remembers (about 40 bytes each) before it starts afresh."""
 
 
@@ -165,6 +165,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, id_column: st
     ``encoding`` is "dictionary" or "delta". Ids are sorted over all files; ``part``
     numbers the files in that order, and ``offset`` counts the ids before a document in its file.
     """
+    limit_batches(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
     delta = {"dictionary": False, "delta": True}[encoding]
 

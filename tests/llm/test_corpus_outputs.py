@@ -129,6 +129,21 @@ def test_pipeline_stages_keep_the_columns(spark, definition, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left[3]
 
 
+def test_a_rare_source_is_among_the_taught(spark, monkeypatch):
+    # Made-up texts. Two documents of one source are the clearest junk among thousands of unlabelled ones.
+    rng = random.Random(10)
+    word = lambda good: "".join(rng.choice("abcde") for _ in range(4)) + ("" if good else "!!")
+    docs = [(i, " ".join(word(i % 4 > 0 or rng.random() < 0.7) for _ in range(30)), "web", "en") for i in range(3000)]
+    docs += [(i, " ".join(word(False) for _ in range(400 + i % 7)), "rare", "en") for i in (3000, 3001)]
+    monkeypatch.setattr(quality_cotraining, "ROUNDS", 1)
+    monkeypatch.setattr(quality_cotraining, "TAUGHT", 20)
+    taught, exchange = [], quality_cotraining._exchange
+    monkeypatch.setattr(quality_cotraining, "_exchange", lambda *given: (exchange(*given), taught.extend(given[-1])))
+    labels = frame(spark, [(i, int(i % 4 > 0)) for i in range(300)], "doc_id long, quality int")
+    quality_cotraining.classify_documents(frame(spark, docs, "doc_id long, text string, source string, lang string"), labels)
+    assert {3000, 3001} <= set(taught) and 20 <= len(taught) == len(set(taught)) <= 40 and min(taught) >= 300
+
+
 def test_vocabulary_alone_tells_quality(spark):
     # Made-up words: both kinds begin and end alike and differ only in the middle.
     rng = random.Random(9)
