@@ -23,6 +23,7 @@ empty set and link with nothing; repeated rows of one id are joined as one set.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -215,9 +216,19 @@ def _part_links(rows: DataFrame, percent: int) -> DataFrame:
             .select("pivot", "part", "doc", "role", "shingles").mapInArrow(search, "pivot long, a long, b long"))
 
 
+def _forget_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are no longer used.
+
+    It does so when the driver collects its garbage, which can take until the disks of the executors are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def similar_links(docs: DataFrame, unique: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between representatives, enough to connect all that belongs together."""
     blocks = materialize(_blocks(unique, percent))
+    _forget_shuffles(docs.sparkSession)
     members = blocks.select("doc").union(blocks.select(F.col("pivot"))).distinct()
     members = F.broadcast(members) if members.count() <= BROADCAST_ROWS else members
 
@@ -231,6 +242,7 @@ def similar_links(docs: DataFrame, unique: DataFrame, words: int, percent: int)
     pivots = parts.select("pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("pivot").alias("doc"), F.lit(0).alias("role"))
     rows = dealt.select("pivot", "part", "doc", F.lit(1).alias("role")).union(pivots)
     links = materialize(_part_links(rows.join(shingles, "doc"), percent))
+    _forget_shuffles(docs.sparkSession)
 
     # Blocks of several parts: what did not link to its pivot still has to search the other parts.
     wide = dealt.where("parts > 1")
