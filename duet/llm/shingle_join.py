@@ -93,13 +93,13 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _blocks(unique: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a pivot and a document that shares one of its rare emitted shingles."""
+    """Pairs of a pivot and a document that shares one of its rare emitted shingles. Repeated rows count as one."""
     tokens = unique.select("doc", "n", F.explode("prefix").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     # The smallest partner has percent of the size, and the fewest shingles in common.
     least = F.expr(f"1 + cast(ceil({percent} * n / 100) as long) div 20")
     shared = (tokens.join(counts, "token").groupBy("doc", "n")
-              .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("shared")).where(F.size("shared") >= least)
+              .agg(F.array_sort(F.collect_set(F.struct("df", "token"))).alias("shared")).where(F.size("shared") >= least)
               .select("doc", "n", (F.size("shared") / F.col("n")).alias("typical"),
                       F.explode(F.slice("shared", F.lit(1), (F.size("shared") - least + 1).cast("int"))).alias("t"))
               .select("doc", "n", "typical", F.col("t.token").alias("token")))
@@ -273,7 +273,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     found = materialize(sketches.drop("prefix").join(same, keys, "left").select("doc", "n", F.coalesce("same_as", "doc").alias("same_as")))
     copies = found.where("doc <> same_as").select("doc").distinct()
     copies = F.broadcast(copies) if copies.count() <= BROADCAST_ROWS else copies
-    unique = sketches.where("n > 0").select("doc", "n", "prefix").join(copies, "doc", "left_anti").dropDuplicates(["doc"])
+    unique = sketches.where("n > 0").select("doc", "n", "prefix").join(copies, "doc", "left_anti")
     components = connected_components(similar_links(docs, unique, words, percent)).withColumnRenamed("node", "same_as")
     return (found.join(components, "same_as", "left")
             .select(F.col("doc").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "same_as").alias("component_id")))
