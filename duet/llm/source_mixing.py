@@ -128,5 +128,6 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     begun = pieces.groupBy("id", "pass").agg(F.sum("tokens").alias("tokens")).where("tokens > 0").groupBy("id").agg(F.count("*").cast("int").alias("times"))
     begun = materialize(begun)
     begun = F.broadcast(begun) if begun.count() <= 1_000_000 else begun
-    return (docs.join(begun.withColumnRenamed("id", "doc_id"), "doc_id")
-            .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns))
+    # The document travels as one value, so that its columns may have any names.
+    rows = docs.select(F.struct("*").alias("document")).join(begun, F.col("document.doc_id") == F.col("id"))
+    return rows.select("document", F.explode(F.sequence(F.lit(1), F.col("times")))).select("document.*")

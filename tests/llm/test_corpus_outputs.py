@@ -99,6 +99,12 @@ def test_mixture_meets_its_targets(spark, monkeypatch):
     assert all(abs(half[s] - whole[s] / 2) <= 4 for s in whole)
 
 
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    docs = frame(spark, [(i, "w " * 9, "s", 7, "x") for i in range(20)], "doc_id long, text string, source string, times int, id string")
+    mixed = source_mixing.mixed_documents(spark, docs, "")
+    assert mixed.columns == docs.columns and {(r.times, r.id) for r in mixed.collect()} == {(7, "x")} and mixed.count() >= 20
+
+
 def test_cotraining_on_held_out_documents(spark):
     rng = random.Random(8)
     word = lambda good: "".join(rng.choice("abcde") for _ in range(4)) + ("" if good else rng.choice(["!!", "$$"]))
