@@ -6,7 +6,9 @@ window's minimum under each of 24 hash functions is one band. A window that hold
 four fifths of a notice shares at least 0.3 of its shingles with it, so at
 least one band agrees with probability 1 - 0.7 ** 24, above 0.9998. Windows that
 agree are verified exactly: the notice is found if at least four fifths of its
-five-word shingles occur in the window.
+five-word shingles occur in the window. Notices of two licenses may differ in a word only, such as
+the version. So four fifths of the shingles that tell a notice from each similar one of another license
+must occur too. A notice that is part of a longer one found at the same place is not reported.
 
 A notice of fewer than five words is one shingle of its own length. It is found
 wherever exactly these words stand, and each place counts.
@@ -31,8 +33,18 @@ NOTICES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+    "GPL": ["Licensed under the GNU General Public License.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+    "GPL-2.0": ["Licensed under the GNU General Public License, version 2.",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version."],
+    "GPL-3.0": ["Licensed under the GNU General Public License, version 3.",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1.",
+                "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.",
+                "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version."],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3.",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
@@ -43,6 +55,9 @@ NOTICES = {
 
 WORDS = 5
 CONTAINED = 0.8
+SIMILAR = 0.5
+"""Notices are similar if at most this share of one's shingles is missing in the other."""
+
 BANDS = 24
 _FACTORS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -72,6 +87,10 @@ class NoticeIndex:
         words, bounds = _words(pa.array([t for texts in notices.values() for t in texts], pa.string()))
         hashes, _, first = _shingles(words, bounds)
         self.sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+        # What tells a notice from similar ones of other licenses, and the longer notices that it is part of.
+        others = [[j for j, name in enumerate(self.names) if name != self.names[i]] for i in range(len(self.names))]
+        self.telling = [[rest for j in others[i] if 0 < len(rest := np.setdiff1d(own, self.sets[j])) <= SIMILAR * len(own)] for i, own in enumerate(self.sets)]
+        self.longer = [{j for j in others[i] if len(own) and not len(np.setdiff1d(own, self.sets[j]))} for i, own in enumerate(self.sets)]
         self.groups: dict[int, list[int]] = {}
         for i, shingles in enumerate(self.sets):
             if len(shingles):
@@ -108,7 +127,7 @@ class NoticeIndex:
         """Per text: first word and name of each notice found, in order."""
         all_words, bounds = _words(column)
         hashes, words, first = _shingles(all_words, bounds)
-        found: list[set[tuple[int, str]]] = [set() for _ in range(len(column))]
+        found: list[set[tuple[int, int]]] = [set() for _ in range(len(column))]
         for length, members in self.groups.items() if len(hashes) else ():
             starts, _, size = self._windows(hashes, length)
             for start in starts:
@@ -118,11 +137,17 @@ class NoticeIndex:
                     a, b = max(start, first[text]), min(start + size, first[text + 1])
                     for i in members if b > a else ():
                         inside = np.isin(hashes[a:b], self.sets[i])
-                        if len(np.unique(hashes[a:b][inside])) >= CONTAINED * len(self.sets[i]):
-                            found[text].add((int(words[a + np.argmax(inside)]), self.names[i]))
+                        shared = np.unique(hashes[a:b][inside])
+                        if len(shared) >= CONTAINED * len(self.sets[i]) and all(np.isin(t, shared).sum() >= CONTAINED * len(t) for t in self.telling[i]):
+                            found[text].add((int(words[a + np.argmax(inside)]), i))
                     text += 1
         exact = self._exact(all_words, bounds)
-        return [sorted({*self._merged(sorted(x)), *exact.get(text, ())}) for text, x in enumerate(found)]
+        return [sorted({*self._merged(self._whole(x)), *exact.get(text, ())}) for text, x in enumerate(found)]
+
+    def _whole(self, found: set[tuple[int, int]]) -> list[tuple[int, str]]:
+        """First word and name of each notice that is not part of a longer one around it."""
+        part = lambda word, i: any(j in self.longer[i] and -WORDS <= word - at <= len(self.sets[j]) + WORDS for at, j in found)
+        return sorted((word, self.names[i]) for word, i in found if not (self.longer[i] and part(word, i)))
 
     def _exact(self, words: np.ndarray, bounds: np.ndarray) -> dict[int, list[tuple[int, str]]]:
         """First word and name of each short notice, by text."""

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import plain
@@ -10,7 +11,7 @@ from conftest import frame
 from pyspark.sql import functions as F
 
 from duet.llm import decontamination, personal_data, quality_rules, repeated_passages, shingle_join
-from duet.llm.license_scan import scan_licenses
+from duet.llm.license_scan import NOTICES, scan_licenses
 
 WORDS = "ab bc cd de É é x1".split()
 
@@ -119,6 +120,40 @@ def test_licenses_are_found_anywhere(spark):
     assert [got[i] for i in range(len(got))] == [["MIT"], ["Apache-2.0"], ["GPL-3.0"], []] * 3 + [[], [], []]
 
 
+def test_licenses_that_differ_in_a_word(spark):
+    header = "This program is free software; you can redistribute it and/or modify\n * it under the terms of the {} as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version."
+    gpl, agpl = "GNU General Public License", "GNU Affero General Public License"
+    cases = [(header.format(gpl, 2), ["GPL-2.0"]), (header.format(gpl, 3), ["GPL-3.0"]), (header.format(agpl, 3), ["AGPL-3.0"]),
+             (f"licensed under the {gpl}, version 2", ["GPL-2.0"]), (f"This work is licensed under the {gpl}, version 3.", ["GPL-3.0"]),
+             (f"This work is licensed under the {gpl}.", ["GPL"]), (header.format(gpl, 2) + " x y " * 40 + header.format(gpl, 3), ["GPL-2.0", "GPL-3.0"]),
+             ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]), ("Licensed under CC BY 4.0.", ["CC-BY-4.0"])]
+    rng = random.Random(3)
+    docs = [(i, sentence(rng, 30 * (i % 2)) + " " + text + " " + sentence(rng, 70)) for i, (text, _) in enumerate(cases)]
+    got = {r.doc_id: r.licenses for r in scan_licenses(frame(spark, docs)).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
+
+
+def test_licenses_match_a_plain_search(spark):
+    """Whole notices between other words, found by looking for each notice's words everywhere."""
+    words = lambda text: re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.lower())
+    notices = [(name, words(text)) for name, texts in NOTICES.items() for text in texts]
+    rng = random.Random(4)
+    docs = []
+    for i in range(150):
+        parts = [sentence(rng, rng.randrange(8, 60))]
+        for _ in range(rng.randrange(3)):
+            parts += [rng.choice([t for texts in NOTICES.values() for t in texts]), sentence(rng, rng.randrange(8, 60))]
+        docs.append((i, " ".join(parts)))
+    expected = {}
+    for i, text in docs:
+        have, found = words(text), []
+        for name, notice in notices:
+            found += [(at, at + len(notice), name) for at in range(len(have)) if have[at:at + len(notice)] == notice]
+        expected[i] = sorted({n for a, b, n in found if not any(c <= a and b <= d and (c, d) != (a, b) for c, d, _ in found)})
+    got = {r.doc_id: r.licenses for r in scan_licenses(frame(spark, docs)).collect()}
+    assert got == expected
+
+
 def test_short_notices_are_found_word_for_word(spark):
     texts = ["All rights reserved.", "a b c d e f ALL RIGHTS\nRESERVED! All rights reserved", "all rights are reserved", "all rights", "reserved", "b Licence X c"]
     got = {r.doc_id: r.notices for r in scan_licenses(frame(spark, list(enumerate(texts)))).collect()}
