@@ -2,7 +2,7 @@
 
 Each source's documents are shuffled by a hash and laid end to end, and this line
 is cut into blocks of equal token count. The mixture is a sequence of slots. Slot i
-takes the i-th golden-ratio point in [0, 1), and the cumulative target weights
+takes the i-th van der Corput point, and the cumulative target weights
 say which source the point falls in. The r-th slot of a source holds its r-th block;
 a source that is wanted more than once starts its line again. At every length the
 mixture is therefore close to its target weights, without any random draw.
@@ -29,7 +29,8 @@ BLOCK_TOKENS = 4096
 BUCKETS = 1024
 """Parts a source is dealt into for running totals."""
 
-GOLDEN = 0.6180339887498949
+POINTS = 10_000
+"""Slots that one row lists at most."""
 
 
 def text_size(text: Column) -> Column:
@@ -73,17 +74,23 @@ def _running(rows: DataFrame, keys: list[str], bucket: str, order: list[Column |
     return rows.join(bases, [*keys, bucket]).withColumn("before", F.col("before") + F.col("base")).drop("base", "value")
 
 
-def slot_schedule(targets: DataFrame, block_tokens: int) -> DataFrame:
-    """The slots of the mixture: ``slot``, the source's number ``source_no`` and the ``block`` it holds."""
-    whole = targets.agg(F.sum("target").alias("tokens")).first()["tokens"] or 0
-    slots = targets.sparkSession.range(int(whole // block_tokens) + 1).withColumnRenamed("id", "slot")
-    edges = targets.orderBy("source_no").select("source_no", (F.sum("target").over(Window.orderBy("source_no")) / whole).alias("edge"))
-    edges = edges.agg(F.array_sort(F.collect_list(F.struct("edge", "source_no"))).alias("edges"))
-    # One row holds the edges: the table of sources has a row per source and is joined as a constant.
-    point = F.col("slot") * GOLDEN - F.floor(F.col("slot") * GOLDEN)
-    slots = slots.withColumns({"point": point, "one": F.lit(1)}).join(F.broadcast(edges.withColumn("one", F.lit(1))), "one")
-    found = F.coalesce(F.get(F.filter("edges", lambda e: e["edge"] > F.col("point")), F.lit(0)), F.try_element_at("edges", F.lit(-1)))
-    slots = slots.select("slot", found["source_no"].alias("source_no"), F.floor(F.col("slot") / BUCKETS).alias("bucket"))
+def slot_schedule(targets: DataFrame) -> DataFrame:
+    """The slots of the mixture: ``slot``, the source's number ``source_no`` and the ``block`` it holds.
+
+    Laid end to end, the sources' wanted ``blocks`` are the cumulative weights in whole numbers. Slot i
+    takes the i-th van der Corput point, the bits of i reversed, so the slot of every point
+    is known without a search. Points beyond the last block are no slots, which leaves gaps in the numbers.
+    """
+    line = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = targets.where("blocks > 0").select("source_no", "blocks", F.coalesce(F.sum("blocks").over(line), F.lit(0)).alias("first"))
+    whole = targets.agg(F.sum("blocks").alias("blocks")).first()["blocks"] or 0
+    bits = max(1, (whole - 1).bit_length())
+    # A large source is listed in parts, so that no task lists all its points.
+    parts = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / POINTS)))).repartition("source_no", "part")
+    last = F.least((F.col("part") + 1) * POINTS, F.col("blocks")) - 1
+    points = parts.select("source_no", F.explode(F.sequence(F.col("first") + F.col("part") * POINTS, F.col("first") + last)).alias("point"))
+    slots = points.select("source_no", F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long").alias("slot"))
+    slots = slots.withColumn("bucket", F.shiftright("slot", max(0, bits - 10)))
     return _running(slots, ["source_no"], "bucket", ["slot"], F.lit(1)).select("slot", "source_no", F.col("before").alias("block"))
 
 
@@ -92,42 +99,45 @@ def mix_sources(docs: DataFrame, sizes: Column | None = None, id_column: str = "
                 block_tokens: int = BLOCK_TOKENS) -> tuple[DataFrame, DataFrame]:
     """Schedule documents into a mixture.
 
-    Returns the documents with ``size``, ``source_size`` and ``target``, and the
-    pieces of the mixture: ``row`` of the document, ``slot``, ``start`` in the
-    source's repeated line, ``tokens`` and ``pass`` (0 for the first time a document is
-    used). Every piece lies within one slot.
+    Returns the documents with ``size``, ``source_size``, ``target``, their source's number ``source_no`` and
+    their place ``before`` in its line, and the pieces of the mixture: ``id``, ``source_no`` and ``before`` of
+    the document, ``pass`` (0 for the first time a document is used), ``slot``, ``start`` in the source's
+    repeated line, and ``tokens``. Every piece lies within one slot; by ``slot`` and ``start`` they are in order.
     """
     sized = materialize(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), (text_size(F.col("text")) if sizes is None else sizes).alias("size")))
     targets = source_targets(sized, weights, share, most)
-    targets = materialize(targets.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))))
-    rows = sized.join(F.broadcast(targets) if targets.count() <= 100_000 else targets, sized["source"].eqNullSafe(targets["source"])).drop("source")
+    wanted = F.round("target").cast("long")
+    targets = materialize(targets.withColumns({
+        "source_no": F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")), "blocks": F.ceil(wanted / block_tokens)}))
+    rows = sized.join(F.broadcast(targets) if targets.count() <= 100_000 else targets, sized["source"].eqNullSafe(targets["source"])).drop("source", "blocks")
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)))
     rows = materialize(_running(rows, ["source_no"], "bucket", [F.xxhash64(F.lit(1), "id"), "id", "size"], F.col("size")))
 
+    # A source's line in blocks, as often as it may repeat. The slots choose among them.
     start = F.col("before") + F.col("pass") * F.col("source_size")
     pieces = (rows.where("size > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(int(-(-most // 1)) - 1))))
-              .withColumns({"start": start, "end": F.least(start + F.col("size"), F.round("target").cast("long"))}).where("end > start")
+              .withColumns({"start": start, "end": start + F.col("size")})
               .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_tokens), F.floor((F.col("end") - 1) / block_tokens))))
               .withColumns({"start": F.greatest("start", F.col("block") * block_tokens), "end": F.least("end", (F.col("block") + 1) * block_tokens)}))
-    # A source's last blocks may find no slot left, since slots come in whole numbers; they follow at the end.
-    slots = slot_schedule(targets, block_tokens)
-    pieces = pieces.join(slots, ["source_no", "block"], "left").select("id", "pass", "slot", "source_no", "block", "start", (F.col("end") - F.col("start")).alias("tokens"))
-    return rows.select("id", "size", "source_size", "target"), pieces
+    pieces = pieces.join(slot_schedule(targets), ["source_no", "block"])
+    # The last block of a source ends at its target.
+    pieces = pieces.withColumn("tokens", F.least("end", wanted) - F.col("start")).where("tokens > 0")
+    return rows.select("id", "size", "source_size", "target", "source_no", "before"), pieces.select("id", "source_no", "before", "pass", "slot", "start", "tokens")
 
 
 def mixture_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mixture takes of every document of a data folder."""
+    """Words that the mixture takes of every document of a data folder, and the slot in which it first does (null: never)."""
     rows, pieces = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    taken = pieces.groupBy("id").agg(F.sum("tokens").alias("taken"))
-    return rows.join(taken, "id", "left").select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    # Documents with words differ in their place, even if their ids are equal.
+    taken = pieces.groupBy("source_no", "before", F.lit(True).alias("has_words")).agg(F.sum("tokens").alias("taken"), F.min("slot").alias("first_slot"))
+    rows = rows.withColumn("has_words", F.col("size") > 0).join(taken, ["source_no", "before", "has_words"], "left")
+    return rows.select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the mixture, each as often as the mixture begins it, with their columns unchanged."""
+    """The documents in the order of the mixture, each as often as the mixture uses it, with their columns unchanged."""
     _, pieces = mix_sources(docs)
-    begun = pieces.groupBy("id", "pass").agg(F.sum("tokens").alias("tokens")).where("tokens > 0").groupBy("id").agg(F.count("*").cast("int").alias("times"))
-    begun = materialize(begun)
+    begun = materialize(pieces.groupBy("id", "pass").agg(F.min(F.struct("slot", "start")).alias("place")))
     begun = F.broadcast(begun) if begun.count() <= 1_000_000 else begun
     # The document travels as one value, so that its columns may have any names.
-    rows = docs.select(F.struct("*").alias("document")).join(begun, F.col("document.doc_id") == F.col("id"))
-    return rows.select("document", F.explode(F.sequence(F.lit(1), F.col("times")))).select("document.*")
+    return docs.select(F.struct("*").alias("document")).join(begun, F.col("document.doc_id") == F.col("id")).orderBy("place").select("document.*")

@@ -78,25 +78,56 @@ def test_attachments_become_placeholders(spark):
     assert [tuple(a) for a in row.attachments] == [(0, "image", "a.png", 64), (0, "audio", "b.wav", 9)]
 
 
-def test_mixture_meets_its_targets(spark, monkeypatch):
+def plain_targets(sizes: dict, weights: tuple, share: float, most: float) -> dict:
+    """Share out words by weight; sources at their limit hand on what is left, until none is above it."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    full, wanted = set(), share * sum(sizes.values())
+    while True:
+        left, open_ = wanted - sum(most * sizes[s] for s in full), [s for s in order if s not in full]
+        target = {s: most * sizes[s] if s in full else left * weight[s] / sum(weight[o] for o in open_) for s in order}
+        above = {s for s in open_ if target[s] > most * sizes[s]}
+        if not above:
+            return target
+        full |= above
+
+
+@pytest.mark.parametrize("share, block", [(1.5, 50), (0.3, 7), (2.0, 4096)])
+def test_mixture_meets_its_targets(spark, monkeypatch, share, block):
     monkeypatch.setattr(source_mixing, "BUCKETS", 4)
+    monkeypatch.setattr(source_mixing, "POINTS", 5)
     rng = random.Random(7)
-    docs = [(i, "w " * rng.randrange(60), rng.choice(["a", "a", "a", "b", "c", "d", None])) for i in range(300)]
-    rows, pieces = source_mixing.mix_sources(frame(spark, docs, "doc_id long, text string, source string"), block_tokens=50)
-    taken = {r.id: r.taken for r in pieces.groupBy("id").agg(F.sum("tokens").alias("taken")).collect()}
+    docs = [(i, "w " * rng.randrange(60), rng.choice(["a", "B", "B", "c", "d", "\ue000", "\U00010000", None])) for i in range(300)] + [(900, "w " * 900, "rare")]
+    rows, pieces = source_mixing.mix_sources(frame(spark, docs, "doc_id long, text string, source string"), share=share, block_tokens=block)
+    pieces = sorted(pieces.collect(), key=lambda r: (r.slot, r.start))
     source, size = {d: s for d, _, s in docs}, {d: len(t.split()) for d, t, _ in docs}
-    target = {source[r.id]: r.target for r in rows.collect()}
-    total = Counter()
-    for doc, n in taken.items():
-        assert n <= 2 * size[doc]
-        total[source[doc]] += n
-    assert all(abs(total[s] - t) <= 1 for s, t in target.items())
-    assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1e-6
-    # At any length of the schedule the sources are close to their shares.
-    slots = sorted((r.slot, r.source_no) for r in pieces.where("slot is not null").select("slot", "source_no").distinct().collect())
-    half = Counter(s for _, s in slots[:len(slots) // 2])
+    sizes = Counter()
+    for d, s in source.items():
+        sizes[s] += size[d]
+    expected = plain_targets(sizes, (5, 2, 1), share, 2)
+    assert {source[r.id]: round(r.target, 6) for r in rows.collect()} == {s: round(t, 6) for s, t in expected.items()}
+    taken, total, in_slot = Counter(), Counter(), Counter()
+    for r in pieces:
+        taken[r.id] += r.tokens
+        total[source[r.id]] += r.tokens
+        in_slot[r.slot] += r.tokens
+    assert all(n <= 2 * size[d] for d, n in taken.items()) and max(in_slot.values()) <= block
+    assert all(abs(total[s] - t) <= 1 for s, t in expected.items())
+    # At any length of the schedule the sources are close to their shares, and each source's line is used in order.
+    slots = sorted({(r.slot, source[r.id]) for r in pieces}, key=lambda x: x[0])
     whole = Counter(s for _, s in slots)
-    assert all(abs(half[s] - whole[s] / 2) <= 4 for s in whole)
+    for part in (0.25, 0.5, 0.8):
+        some = Counter(s for _, s in slots[:int(part * len(slots))])
+        assert len(slots) == len(in_slot) and all(abs(some[s] - whole[s] * part) <= 4 for s in whole)
+    for s in sizes:
+        starts = [r.start for r in pieces if source[r.id] == s]
+        assert starts == sorted(starts)
+
+
+def test_mixture_of_repeated_ids(spark, tmp_path):
+    frame(spark, [(1, "a b c", "s"), (1, "a b c", "s"), (1, None, "s"), (2, "", None)], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = source_mixing.mixture_totals(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.size, r.taken, r.first_slot is None) for r in got) == [(1, 0, 0, True), (1, 3, 3, False), (1, 3, 6, False), (2, 0, 0, True)]
 
 
 def test_mixed_documents_keep_columns_of_any_name(spark):
