@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from duet import schema
@@ -66,3 +68,16 @@ def test_entity_summary_survives_repartitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert os.path.isdir(sf001)
+
+
+@pytest.mark.parametrize("own, expected", [(None, str(8 * 1024 * 1024)), ("3m", "3m")])
+def test_a_task_reads_few_scorecards_at_once(spark, sf001, own, expected):
+    key = "spark.sql.files.maxPartitionBytes"
+    spark.conf.unset(key)
+    if own:
+        spark.conf.set(key, own)
+    try:
+        assert participant_jobs.first_non_null(spark, sf001).count() > 0
+        assert spark.conf.get(key) == expected
+    finally:
+        spark.conf.unset(key)
