@@ -20,7 +20,7 @@ from duet.operators import cleaning
 from duet.plans.cleaning_jobs import stored_rules
 from duet.plans.common import participants
 from duet.plans.model_jobs import KEY, train_linear, training_data
-from duet.session import shared_path
+from duet.session import lift_scan_limit, shared_path
 from duet.sources import tables
 from duet.streaming import ingest as stream_ingest
 from duet.streaming import rollup as stream_rollup
@@ -77,6 +77,7 @@ def stream_entity_summary(spark: SparkSession, data_dir: str, max_files_per_trig
     raw_schema = tables.read_scorecards(spark, data_dir).schema
     source = scorecard_source(data_dir)
     out, ckpt = _stream_dirs(spark, "entity_summary", source, f"{_repair_definition(raw_schema)}|{buckets}|{file_versions(spark, source)}")
+    lift_scan_limit(spark)  # every task writes a file for each bucket
     stream_rollup.start_entity_rollup(spark, source, raw_schema, out, ckpt, buckets,
                                       max_files_per_trigger).awaitTermination()
     return stream_rollup.read_summary(spark, out)
