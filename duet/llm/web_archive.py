@@ -33,7 +33,9 @@ from duet.session import materialize, shared_path
 
 REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 16 << 20
-"""Intended size of a file. Tasks read files whole, so this bounds their memory; a larger page gets a larger file."""
+"""Intended size of a file: as many records as have this size on average. Tasks read files whole, so this bounds their memory; larger pages give a larger file."""
+BROADCAST_REVISITS = 4_000_000
+"""Revisits (two ids each) that are broadcast at most; above it Spark joins by shuffling the pages."""
 RANGE_CAPTURES = 200_000
 """Captures that one task merges."""
 
@@ -65,7 +67,8 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     digests = materialize(rows.select("page_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size")))
     large = digests.where(F.col("size") >= REVISIT_BYTES)
     holders = large.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    revisits = large.join(holders, "digest").where("page_id <> holder").select("page_id", "holder")
+    revisits = materialize(large.join(holders, "digest").where("page_id <> holder").select("page_id", "holder"))
+    revisits = F.broadcast(revisits) if revisits.count() <= BROADCAST_REVISITS else revisits
 
     held = F.col("holder").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), _header("Content-Length", F.octet_length("payload").cast("string")), F.lit("\r\n"))
@@ -76,9 +79,10 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1("payload"))),
         _header("WARC-Refers-To", _record_id("holder")), _header("WARC-Profile", F.when(held, _PROFILE)),
         F.lit("Content-Type: application/http;msgtype=response\r\n"), _header("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n"), F.col("block"))
-    files = max(1, (digests.agg(F.sum("size")).first()[0] or 0) // archive_bytes + 1)
-    (rows.repartition(files, "page_id").join(revisits, "page_id", "left").withColumn("block", F.concat(http, F.when(held, "").otherwise(F.col("payload"))))
-     .select(record.alias("value")).write.option("lineSep", _RECORD_END.decode()).text(path))
+    count, size = digests.agg(F.count("*"), F.sum("size")).first()
+    (rows.join(revisits, "page_id", "left").withColumn("block", F.concat(http, F.when(held, "").otherwise(F.col("payload"))))
+     .select(record.alias("value"))
+     .write.option("lineSep", _RECORD_END.decode()).option("maxRecordsPerFile", max(1, count * archive_bytes // max(size or 0, 1))).text(path))
 
 
 def url_key(url: str) -> str:

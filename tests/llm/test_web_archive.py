@@ -58,3 +58,12 @@ def test_given_times_and_empty_tables(spark, tmp_path):
     assert f"WARC-Date: {at:%Y-%m-%dT%H:%M:%SZ}" in "".join(p.read_text() for p in Path(tmp_path / "a").glob("part-*"))
     write_archives(docs.limit(0), str(tmp_path / "b"))
     assert archived_captures(spark, str(tmp_path / "b")).count() == 0
+
+
+def test_pages_are_archived_where_they_lie(spark, tmp_path):
+    docs = spark.range(0, 40, 1, 1).selectExpr("id AS page_id", "'http://a.org' AS url", "repeat('x', 100) AS html")
+    write_archives(docs, str(tmp_path / "a"), archive_bytes=1000)
+    files = {}
+    for r in archived_captures(spark, str(tmp_path / "a")).collect():
+        files.setdefault(r.file, []).append(r.page_id)
+    assert sorted(sorted(ids) for ids in files.values()) == [list(range(first, first + 10)) for first in (0, 10, 20, 30)]
