@@ -45,20 +45,17 @@ def start_entity_rollup(spark: SparkSession, source: str, raw_schema: T.StructTy
     summary_path = posixpath.join(out_dir, "summary")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read again for each store: its files take far less memory than its typed rows.
         typed = ingest.type_scorecards(batch).filter(F.col("iid").isNotNull())
-        typed = typed.persist()
-        try:
-            write_batch_partition(typed.withColumn(BUCKET, bucket_of(F.col("iid"), buckets)), rows_path,
-                                  batch_id, (BUCKET,))
-            given = typed.filter(F.col("pid").isNotNull()).select(
-                "iid", "pid", "decision", *schema.SCORECARD_COLUMNS)
-            write_batch_partition(given.withColumn(BUCKET, bucket_of(F.col("pid"), buckets)), received_path,
-                                  batch_id, (BUCKET,))
-            touched = [r[0] for r in typed.select(bucket_of(F.col("iid"), buckets).alias("b"))
-                       .union(typed.filter(F.col("pid").isNotNull()).select(bucket_of(F.col("pid"), buckets)))
-                       .distinct().collect()]
-        finally:
-            typed.unpersist()
+        write_batch_partition(typed.withColumn(BUCKET, bucket_of(F.col("iid"), buckets)), rows_path,
+                              batch_id, (BUCKET,))
+        given = typed.filter(F.col("pid").isNotNull()).select(
+            "iid", "pid", "decision", *schema.SCORECARD_COLUMNS)
+        write_batch_partition(given.withColumn(BUCKET, bucket_of(F.col("pid"), buckets)), received_path,
+                              batch_id, (BUCKET,))
+        touched = [r[0] for r in typed.select(bucket_of(F.col("iid"), buckets).alias("b"))
+                   .union(typed.filter(F.col("pid").isNotNull()).select(bucket_of(F.col("pid"), buckets)))
+                   .distinct().collect()]
         if not touched:
             return
         own = spark.read.parquet(rows_path).filter(F.col(BUCKET).isin(touched)).drop(BATCH_COLUMN)

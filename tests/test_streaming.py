@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from duet import schema
 from duet.operators import rollup
 from duet.plans import ingest_jobs, model_jobs, participant_jobs, stream_jobs
 from duet.sources import ingest
@@ -88,3 +89,17 @@ def test_unrepairable_rows_are_set_aside(spark, sf001):
     aside = spark.read.parquet(os.path.join(work, "out", "quarantine")).collect()
     assert len(aside) == 1 and "12x" in aside[0]["raw"] and aside[0]["reason"]
     assert spark.read.parquet(os.path.join(work, "out", "typed")).count() == 20
+
+
+def test_rollup_stream_keeps_no_rows_in_memory(spark, tmp_path, monkeypatch):
+    rows = [(1, 2, 7.0), (2, 1, 5.0)]
+    raw = spark.createDataFrame(rows, "iid long, pid long, attr double")
+    names = [schema.raw_name_of(c) for c in schema.TYPED_COLUMNS]
+    flags = {"gender": "1", "decision": "1", "match_flag": "1", "samerace": "0"}
+    raw = raw.select(*[c if c in raw.columns else F.expr(f"{flags.get(c, 'null')}").cast("int" if c in flags else "string" if c in ingest.TYPED_FORMATTED else "double").alias(c) for c in names])
+    raw.write.parquet(str(tmp_path / "in"))
+    cached = []
+    monkeypatch.setattr(type(raw), "persist", lambda df, *level: cached.append(df) or df)
+    stream_rollup.start_entity_rollup(spark, str(tmp_path / "in"), raw.schema, str(tmp_path / "out"), str(tmp_path / "ckpt"), buckets=2).awaitTermination()
+    got = stream_rollup.read_summary(spark, str(tmp_path / "out")).select("iid", "match_rate", "attractive_partner").collect()
+    assert not cached and sorted(map(tuple, got)) == [(1, 1.0, 5.0), (2, 1.0, 7.0)]
