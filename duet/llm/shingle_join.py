@@ -189,7 +189,10 @@ def _group_links(keys: list[int], roles: list[int], sets: list[np.ndarray], perc
 
 
 def _part_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Links of every block part; ``rows`` come sorted by ``part``, so one part at a time is in memory."""
+    """Links of every block part; ``rows`` come sorted by ``part``, so one part at a time is in memory.
+
+    Repeated rows of a document lie side by side there, and only the first one counts.
+    """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, keys, roles, sets = None, [], [], []
 
@@ -206,6 +209,8 @@ def _part_links(rows: DataFrame, percent: int) -> DataFrame:
                     if len(keys) > 1:
                         yield links()
                     part, keys, roles, sets = (pivot, number), [], [], []
+                elif keys[-1] == doc:
+                    continue
                 keys.append(doc)
                 roles.append(role)
                 sets.append(flat[bounds[i]:bounds[i + 1]].copy())
@@ -236,7 +241,7 @@ def similar_links(docs: DataFrame, unique: DataFrame, words: int, percent: int)
         for batch in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column("doc"), _longs(shingle_sets(batch.column("text"), words))], ["doc", "shingles"])
 
-    shingles = materialize(docs.join(members, "doc", "left_semi").mapInArrow(sets, "doc long, shingles array<long>").dropDuplicates(["doc"]))
+    shingles = materialize(docs.join(members, "doc", "left_semi").mapInArrow(sets, "doc long, shingles array<long>"))
     parts = blocks.groupBy("pivot").agg(F.expr(f"cast(ceil(sum(n) / {BLOCK_SHINGLES}) as int)").alias("parts"))
     dealt = blocks.join(parts, "pivot").withColumn("part", F.expr("pmod(xxhash64(doc), parts)").cast("int"))
     pivots = parts.select("pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("pivot").alias("doc"), F.lit(0).alias("role"))

@@ -29,6 +29,12 @@ def test_components_match_all_pairs(spark, near_copies, monkeypatch, words, perc
     assert len(got) == len(near_copies)
 
 
+def test_repeated_rows_of_a_block_count_once(spark):
+    rows = [(1, 0, doc, int(doc != 1), [7, 8, 9]) for doc in (1, 1, 2, 2, 3)]
+    links = shingle_join._part_links(spark.createDataFrame(rows, "pivot long, part int, doc long, role int, shingles array<long>"), 80)
+    assert sorted(map(tuple, links.select("a", "b").collect())) == [(1, 2), (1, 3)]
+
+
 def test_components_of_an_empty_table(spark):
     assert shingle_join.similar_documents(frame(spark, [])).collect() == []
 
