@@ -13,36 +13,57 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duet.session import shared_path
+from duet.session import materialize, shared_path
 from duet.sources import tables
 
 RATINGS = ("attr", "amb", "fun", "intel", "shar", "sinc")
 ISSUES = ("no_partner", "repeated", "contradictory", "one_sided", "decision_mismatch", "match_mismatch", "rating_out_of_range")
 
 
+MARK_WORDS = 1 << 21
+"""Words of 64 marks for questionable pairs; at most so many rows are sent to all tasks."""
+
+
+def questionable_pairs(raw: DataFrame) -> DataFrame:
+    """The pairs of rater and partner with a scorecard that is repeated, lacks its reverse side or disagrees with it."""
+    pairs = raw.where("pid is not null").groupBy("iid", "pid").agg(F.count("*").alias("n"), F.min("decision").alias("least"), F.max("decision").alias("most"), F.max("dec_o").alias("told"))
+    reverse = pairs.select(F.col("iid").alias("pid"), F.col("pid").alias("iid"), F.struct("least", "most").alias("reverse"))
+    doubtful = (F.col("n") > 1) | F.col("reverse").isNull() | (F.col("reverse.least") != F.col("told")) | (F.col("reverse.most") != F.col("told"))
+    return pairs.join(reverse, ["iid", "pid"], "left").where(doubtful).select("iid", "pid", F.struct("n", "least", "most", "reverse").alias("_pair"))
+
+
+def split_by_pairs(raw: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The scorecards that may belong to ``pairs``, and those that surely don't, told apart without a shuffle.
+
+    Each pair marks one bit, chosen by its hash, so a few other scorecards are taken for theirs.
+    """
+    word, mark = f"pmod(xxhash64(iid, pid), {MARK_WORDS}L)", "shiftleft(1L, cast(shiftrightunsigned(xxhash64(iid, pid), 58) as int))"
+    marks = F.broadcast(pairs.groupBy(F.expr(word).alias("_word")).agg(F.bit_or(F.expr(mark)).alias("_marks")))
+    marked = F.expr(f"_word = {word} and (_marks & {mark}) != 0")
+    return raw.join(marks, marked, "left_semi"), raw.join(marks, marked, "left_anti")
+
+
 def find_issues(raw: DataFrame) -> DataFrame:
     """The scorecards with ``issues``, the sorted names of what is wrong with each.
 
-    Each pair of people is reduced to one row of counts first, so a scorecard meets
-    its repeats and its reverse side without ever being joined to each of them.
+    Scorecards are compared as narrow pairs of people. Only the few whose pair is
+    questionable are then joined to it; all others stay where they are read.
     """
-    pairs = raw.where("pid is not null").groupBy("iid", "pid").agg(F.count("*").alias("n"), F.min("decision").alias("least"), F.max("decision").alias("most"))
-    own = pairs.select("iid", "pid", F.struct("n", "least", "most").alias("_own"))
-    reverse = pairs.select(F.col("iid").alias("pid"), F.col("pid").alias("iid"), F.struct("least", "most").alias("_reverse"))
+    pairs = materialize(questionable_pairs(raw))
     outside = lambda c: F.coalesce(~F.isnan(c.cast("double")) & ((c < 1) | (c > 10)), F.lit(False))
     wrong = {
         "no_partner": F.col("pid").isNull(),
-        "repeated": F.col("_own.n") > 1,
-        "contradictory": F.col("_own.least") < F.col("_own.most"),
-        "one_sided": F.col("pid").isNotNull() & F.col("_reverse").isNull(),
-        "decision_mismatch": (F.col("_reverse.least") != F.col("dec_o")) | (F.col("_reverse.most") != F.col("dec_o")),
+        "repeated": F.col("_pair.n") > 1,
+        "contradictory": F.col("_pair.least") < F.col("_pair.most"),
+        "one_sided": F.col("_pair").isNotNull() & F.col("_pair.reverse").isNull(),
+        "decision_mismatch": (F.col("_pair.reverse.least") != F.col("dec_o")) | (F.col("_pair.reverse.most") != F.col("dec_o")),
         "match_mismatch": F.col("match_flag") != F.col("decision") * F.col("dec_o"),
         "rating_out_of_range": F.exists(F.array(*[F.col(c).cast("double") for c in RATINGS]), outside),
     }
     named = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in wrong.items()]))
-    alone = raw.where("pid is null").withColumns({"_own": F.lit(None).cast(own.schema["_own"].dataType), "_reverse": F.lit(None).cast(reverse.schema["_reverse"].dataType)})
-    met = raw.where("pid is not null").join(own, ["iid", "pid"]).join(reverse, ["iid", "pid"], "left")
-    return met.unionByName(alone).select(*raw.columns, F.array_sort(named).alias("issues"))
+    questionable, others = split_by_pairs(raw, pairs)
+    met = questionable.join(pairs, ["iid", "pid"], "left").unionByName(others.withColumn("_pair", F.lit(None).cast(pairs.schema["_pair"].dataType)))
+    return met.select(*raw.columns, F.array_sort(named).alias("issues"))
 
 
 def scorecard_audit(spark: SparkSession, data_dir: str) -> DataFrame:

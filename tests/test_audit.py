@@ -22,6 +22,16 @@ def test_each_issue_on_hand_made_scorecards(spark):
                    (8, 7, 1, ["decision_mismatch"])]
 
 
+def test_only_questionable_scorecards_are_joined_to_their_pairs(spark):
+    # Made-up scorecards: people 2n and 2n + 1 rate each other, and person 7 also rates someone who doesn't answer.
+    raw = spark.range(20_000).selectExpr("id as iid", "id ^ 1 as pid", "1 as decision", "1 as dec_o").union(spark.sql("select 7L, 100000L, 1, 1"))
+    pairs = audit_jobs.questionable_pairs(raw)
+    joined, others = audit_jobs.split_by_pairs(raw, pairs)
+    assert [(r.iid, r.pid) for r in pairs.collect()] == [(7, 100_000)]
+    assert [(r.iid, r.pid) for r in joined.collect()] == [(7, 100_000)]
+    assert others.count() == 20_000
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_audit_matches_its_sql(spark, data_root, folder):
     path = os.path.join(data_root, folder)
