@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duet.functions import numbers
-from duet.sources import files, ingest
+from duet.session import LONG_METHOD_BYTES
+from duet.sources import files, ingest, tables
 
 
 def test_strip_number_format(spark):
@@ -50,3 +51,16 @@ def test_csv_ingest_rejects_other_and_missing_files(spark, tmp_path):
         files.read_csv_export(spark, str(tmp_path / "export.xlsx"), columns)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         files.read_csv_export(spark, str(tmp_path / "export.csv"), columns)
+
+
+LONG_METHODS = "spark.sql.codegen.hugeMethodLimit"
+
+
+def test_scorecards_are_not_read_in_long_generated_methods(spark, sf001):
+    spark.conf.unset(LONG_METHODS)
+    tables.read_scorecards(spark, sf001)
+    assert int(spark.conf.get(LONG_METHODS)) == LONG_METHOD_BYTES
+    spark.conf.set(LONG_METHODS, "5000")  # a limit of the session's own stays
+    tables.read_scorecards(spark, sf001)
+    assert int(spark.conf.get(LONG_METHODS)) == 5000
+    spark.conf.unset(LONG_METHODS)
