@@ -64,3 +64,10 @@ def test_scorecards_are_not_read_in_long_generated_methods(spark, sf001):
     tables.read_scorecards(spark, sf001)
     assert int(spark.conf.get(LONG_METHODS)) == 5000
     spark.conf.unset(LONG_METHODS)
+
+
+def test_exports_are_not_read_in_long_generated_methods(spark, tmp_path):
+    files.write_csv(spark.range(3), str(tmp_path / "export.csv"))
+    spark.conf.unset(LONG_METHODS)
+    assert files.read_csv_export(spark, str(tmp_path / "export.csv"), spark.range(0).schema).count() == 3
+    assert int(spark.conf.get(LONG_METHODS)) == LONG_METHOD_BYTES
