@@ -71,3 +71,10 @@ def test_exports_are_not_read_in_long_generated_methods(spark, tmp_path):
     spark.conf.unset(LONG_METHODS)
     assert files.read_csv_export(spark, str(tmp_path / "export.csv"), spark.range(0).schema).count() == 3
     assert int(spark.conf.get(LONG_METHODS)) == LONG_METHOD_BYTES
+
+
+def test_snapshots_are_not_read_in_long_generated_methods(spark, tmp_path):
+    files.write_snapshot(spark.range(3), str(tmp_path / "snapshot"))
+    spark.conf.unset(LONG_METHODS)
+    assert files.read_snapshot(spark, str(tmp_path / "snapshot")).count() == 3
+    assert int(spark.conf.get(LONG_METHODS)) == LONG_METHOD_BYTES
